@@ -475,3 +475,23 @@ def ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "ledger_entries")
     write_entry_table(ledger_lines(spark, tables_dir), f"{out}/entries", f"{out}/quarantine")
     return read_entry_table(spark, f"{out}/entries")
+
+
+def account_components(lines: DataFrame) -> DataFrame:
+    """Accounts grouped into connected sets by the entries between them:
+    (account, component, size), component being the smallest account."""
+    from recordflow.operators.components import connected_components
+
+    entries = parse_entries(lines)
+    pairs = (entries.select(F.col("debitAccount").alias("src"), F.col("creditAccount").alias("dst"))
+             .distinct())
+    vertices = (pairs.select(F.col("src").alias("id"))
+                .unionByName(pairs.select(F.col("dst").alias("id")))
+                .filter(F.col("id") != "").distinct())
+    edges = pairs.filter((F.col("src") != "") & (F.col("dst") != ""))
+    return (connected_components(vertices, edges)
+            .select(F.col("id").alias("account"), "component", "size"))
+
+
+def ledger_account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return account_components(ledger_lines(spark, tables_dir))

@@ -45,3 +45,21 @@ def write_items(items: DataFrame, path: str, fmt: str = "parquet", mode: str = "
     """Write an item table.  Loads append by default: every load makes new
     keys, so it never replaces earlier items."""
     items.write.mode(mode).format(fmt).save(path)
+
+
+def read_parquet_or_none(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None when nothing is there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Overwrite the Parquet table at ``path`` with ``df``, even when ``df``
+    was computed from that same table: the result is first checkpointed to
+    the session's checkpoint folder, which cuts the lineage to the old
+    files before they are replaced."""
+    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
