@@ -1,0 +1,58 @@
+"""Parquet tables updated by key, for incremental and streaming jobs.
+
+Rows are stored in hash buckets of their key (one folder per bucket).  A
+merge replaces every stored row whose key appears among the updates and
+rewrites only the buckets those keys fall in, with dynamic partition
+overwrite; the other buckets are not read or written.  Rows are never
+removed by a merge: a job that deletes writes a tombstone row (for example
+a null value) that readers filter out, so a bucket never has to become
+empty.
+
+A merge is idempotent: applying the same updates twice leaves the same
+table, which makes it safe to replay a micro-batch after a failure.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recordflow.session import shared_dir
+from recordflow.sources.tables import read_parquet_or_none
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+class KeyedTable:
+    """A bucketed Parquet table at ``path`` keyed by ``key`` columns."""
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        """The stored rows (without the bucket column), or None if empty."""
+        df = read_parquet_or_none(self.spark, self.path)
+        return None if df is None else df.drop(BUCKET)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Replace the stored rows of every key in ``updates`` by the
+        ``updates`` rows of that key (several rows per key are allowed)."""
+        shared_dir(self.spark)
+        staged = updates.withColumn(BUCKET, self._bucket())
+        stored = read_parquet_or_none(self.spark, self.path)
+        if stored is None:
+            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            return
+        keys = staged.select(*self.key, BUCKET).distinct()
+        touched = keys.select(BUCKET).distinct()
+        old = stored.join(touched, BUCKET, "left_semi").join(keys, [*self.key, BUCKET], "left_anti")
+        merged = old.unionByName(staged.select(*stored.columns)).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
