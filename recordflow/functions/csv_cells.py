@@ -16,6 +16,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship these helpers to Python workers inside the UDF itself, so executors
@@ -81,7 +82,13 @@ def ends_in_quotes(text: str, in_quotes: bool) -> bool:
     return scan_cells(text, in_quotes)[1]
 
 
-@pandas_udf("struct<from_out:boolean,from_in:boolean>")
+TRANSITION_TYPE = T.StructType([T.StructField("from_out", T.BooleanType()),
+                                T.StructField("from_in", T.BooleanType())])
+RECORD_TYPE = T.StructType([T.StructField("cells", T.ArrayType(T.StringType())),
+                            T.StructField("error", T.StringType())])
+
+
+@pandas_udf(TRANSITION_TYPE)
 def quote_transitions(text: pd.Series) -> pd.DataFrame:
     """For each line: does it end inside quotes when it starts outside
     (``from_out``) and when it starts inside (``from_in``)?"""
@@ -91,7 +98,7 @@ def quote_transitions(text: pd.Series) -> pd.DataFrame:
     })
 
 
-@pandas_udf("struct<cells:array<string>,error:string>")
+@pandas_udf(RECORD_TYPE)
 def parse_record(text: pd.Series) -> pd.DataFrame:
     """Cells of each record text and its malformation, if any."""
     cells, errors = [], []
