@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.csv_cells import parse_record, quote_transitions
-from recordflow.operators.scan import last_marker, two_state_scan
+from recordflow.operators.scan import BLOCK_ROWS, last_marker, two_state_scan
 
 # Output column -> header cell naming it in an export file.
 EXPORT_COLUMNS = [
@@ -50,14 +50,17 @@ def clean_text(text: F.Column, line_no: F.Column) -> F.Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, r"\A\x{FEFF}", "")).otherwise(no_cr)
 
 
-def export_records(lines: DataFrame) -> DataFrame:
+def export_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Records of the export files: (file_name, line_no of the record's
-    first line, n_lines, text)."""
+    first line, n_lines, text).  ``block_rows`` is the number of line
+    numbers scanned together in one task."""
     cleaned = lines.select("file_name", "line_no", clean_text(F.col("text"), F.col("line_no")).alias("text"))
     moves = cleaned.withColumn("_t", quote_transitions("text")).select(
         "file_name", "line_no", "text", F.col("_t.from_out").alias("_to_out"), F.col("_t.from_in").alias("_to_in"))
-    starts = two_state_scan(moves, "file_name", "line_no", "_to_out", "_to_in", out="_inside")
-    firsts = last_marker(starts, "file_name", "line_no", ~F.col("_inside"), out="record_line")
+    starts = two_state_scan(moves, "file_name", "line_no", "_to_out", "_to_in", out="_inside",
+                            block_rows=block_rows)
+    firsts = last_marker(starts, "file_name", "line_no", ~F.col("_inside"), out="record_line",
+                         block_rows=block_rows)
     return (firsts.groupBy("file_name", "record_line")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
@@ -65,7 +68,7 @@ def export_records(lines: DataFrame) -> DataFrame:
                     F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text")))
 
 
-def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_exports(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined).
 
     accepted: file_name, line_no and the nine citation columns, taken by
@@ -74,7 +77,7 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     records whose cell count differs from the header's or with text after
     a closing quote.  A record that is one empty line is skipped.
     """
-    records = export_records(lines)
+    records = export_records(lines, block_rows)
     parsed = (records.filter(~((F.col("n_lines") == 1) & (F.col("text") == "")))
               .withColumn("_p", parse_record("text")))
     headers = (parsed.filter(F.col("line_no") == 1)
