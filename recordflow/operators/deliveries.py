@@ -35,6 +35,10 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop copies of a physical line (same file, delivery and line number).
 
-    Call it after projecting to the columns a job needs, so the shuffle it
-    costs carries narrow rows."""
-    return lines.dropDuplicates(LINE_KEY)
+    Every column must be the line key or derived from the line itself, so
+    copies are equal in all columns and a plain ``distinct`` removes them:
+    a hash aggregate on all columns, with a map-side partial step, and
+    filters on any column can still move below it.  Call it after
+    projecting to the columns a job needs, so the shuffle carries narrow
+    rows."""
+    return lines.distinct()

@@ -16,19 +16,18 @@ BUCKET_BITS = 16
 _POSITIVE_63 = 0x7FFFFFFFFFFFFFFF
 
 
-def lower_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+def lower_medians(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
     """The lower median of ``value`` per ``group``: the element at position
     ceil(n / 2) of the group's values in ascending order.
 
-    Returns (group, median).  The running count is taken over distinct
-    values with their multiplicities, so its size is the number of distinct
-    values of a group, not its rows.
+    ``counts`` holds one row per (group, value) with its multiplicity in
+    ``count``, so the running count is taken over distinct values, not
+    rows.  Returns (group, median).
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(group)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(whole)))
+    ranked = (counts.withColumn("_cum", F.sum(count).over(running))
+              .withColumn("_n", F.sum(count).over(whole)))
     return (ranked.filter(F.col("_cum") >= F.expr("(_n + 1) div 2"))
             .groupBy(group).agg(F.min(value).alias("median")))
 

@@ -222,20 +222,29 @@ def amount_outliers(lines: DataFrame, min_entries: int = 20, threshold: float =
     For accounts with at least ``min_entries`` entries, m is the lower
     median of the amounts and mad the lower median of the absolute
     deviations from m; an entry is an outlier when its deviation exceeds
-    ``threshold * mad`` (accounts with mad 0 have none).  Both medians are
-    exact selections over per-value counts (see ``lower_medians``).
+    ``threshold * mad`` (accounts with mad 0 have none).
+
+    Both medians are exact and come from one table of amount counts per
+    (account, amount), checkpointed once: it is far smaller than the
+    entries, and its running counts sort distinct amounts, not rows.  The
+    entries are read again only for the final comparison, against one row
+    of (m, mad) per account.
     """
     entries = good_entries(lines, ("debitAccount",)).select(*LINE_KEY, "debitAccount", "value")
-    sizes = entries.groupBy("debitAccount").agg(F.count(F.lit(1)).alias("n"))
-    big = entries.join(sizes.filter(F.col("n") >= min_entries).select("debitAccount"),
-                       "debitAccount", "left_semi")
-    medians = lower_medians(big, "debitAccount", "value").withColumnRenamed("median", "m")
-    with_m = big.join(medians, "debitAccount")
+    counts = (entries.groupBy("debitAccount", "value").agg(F.count(F.lit(1)).alias("c"))
+              .checkpoint(eager=True))
+    big = (counts.groupBy("debitAccount").agg(F.sum("c").alias("n"))
+           .filter(F.col("n") >= min_entries).select("debitAccount"))
+    counted = counts.join(big, "debitAccount", "left_semi")
+    medians = lower_medians(counted, "debitAccount", "value", "c").withColumnRenamed("median", "m")
+    deviations = (counted.join(medians, "debitAccount")
+                  .groupBy("debitAccount", F.abs(F.col("value") - F.col("m")).alias("dev"))
+                  .agg(F.sum("c").alias("c")))
+    mads = lower_medians(deviations, "debitAccount", "dev", "c").withColumnRenamed("median", "mad")
+    params = medians.join(mads.filter(F.col("mad") > 0), "debitAccount")
     deviation = F.abs(F.col("value") - F.col("m"))
-    mads = (lower_medians(with_m.select("debitAccount", deviation.alias("dev")), "debitAccount", "dev")
-            .withColumnRenamed("median", "mad"))
-    scored = with_m.join(mads.filter(F.col("mad") > 0), "debitAccount")
-    return (scored.filter(deviation > F.col("mad") * F.lit(threshold))
+    return (entries.join(params, "debitAccount")
+            .filter(deviation > F.col("mad") * F.lit(threshold))
             .select(*LINE_KEY, "debitAccount",
                     F.col("value").cast(AMOUNT_TYPE).alias("amount"),
                     (deviation.cast("double") / F.col("mad").cast("double")).alias("deviation")))
