@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.fixed_width import (
     HEADER_PREFIX,
+    MIN_ENTRY_LENGTH,
     file_business_date,
     file_entity,
     is_entry_line,
     ledger_field,
     yyyymmdd,
 )
-from recordflow.functions.numbers import whole_amount
+from recordflow.functions.numbers import parse_int64, whole_amount
 from recordflow.operators.deliveries import (
     LINE_KEY,
     distinct_lines,
@@ -300,6 +301,44 @@ def file_check(lines: DataFrame) -> DataFrame:
             .drop("first_is_header"))
 
 
+TRAILER_PREFIX = "FTA999999"
+
+
+def trailer_check(lines: DataFrame) -> DataFrame:
+    """Per delivery, the line count its trailer declares against the lines
+    actually between the first header and the trailer.
+
+    The trailer is the last line starting with ``FTA999999``; its amount
+    positions hold the declared count.  ``long_trailer`` flags trailers
+    longer than 130 characters, which the entry rule reads as entries.
+    ``ok`` holds when a trailer exists, is the last line, and its count
+    matches.
+    """
+    line = F.col("line")
+    is_trailer = line.startswith(TRAILER_PREFIX)
+    per_line = distinct_lines(lines.select(
+        *LINE_KEY,
+        F.when(line.startswith(HEADER_PREFIX), F.col("line_no")).alias("header_no"),
+        F.when(is_trailer, F.struct(F.col("line_no").alias("no"),
+                                    F.length(line).alias("len"),
+                                    ledger_field(line, "amount").alias("count_text"))).alias("trailer")))
+    per_delivery = per_line.groupBy("file_name", "arrived_at").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max("line_no").alias("_last"),
+        F.min("header_no").alias("header_line_no"),
+        F.max("trailer").alias("_t"))
+    declared = parse_int64(F.col("_t.count_text"))
+    actual = F.col("_t.no") - F.col("header_line_no") - 1
+    return per_delivery.select(
+        "file_name", "arrived_at", "n_lines", "header_line_no",
+        F.col("_t.no").alias("trailer_line_no"),
+        declared.alias("declared_lines"),
+        actual.alias("actual_lines"),
+        F.coalesce(F.col("_t.no") == F.col("_last"), F.lit(False)).alias("trailer_is_last"),
+        F.coalesce(F.col("_t.len") > MIN_ENTRY_LENGTH, F.lit(False)).alias("long_trailer"),
+        F.coalesce((declared == actual) & (F.col("_t.no") == F.col("_last")), F.lit(False)).alias("ok"))
+
+
 def late_files(lines: DataFrame, allowance_days: int = 7) -> DataFrame:
     """Deliveries that arrived more than ``allowance_days`` after their
     business date at 00:00 UTC, with the whole days late."""
@@ -460,6 +499,10 @@ def ledger_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_check(ledger_lines(spark, tables_dir))
 
 
+def ledger_trailer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trailer_check(ledger_lines(spark, tables_dir))
+
+
 def ledger_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_files(ledger_lines(spark, tables_dir))
 
