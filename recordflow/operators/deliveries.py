@@ -21,15 +21,19 @@ def latest_delivery_keys(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Only the lines of each file's latest delivery.
-
-    The delivery table has one row per file, not per line.  The semi join
-    lets adaptive execution measure it at run time and broadcast it when it
-    is under the broadcast threshold, else fall back to a sort-merge join
-    whose skewed partitions adaptive execution splits.
+def latest_deliveries(rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Only the rows of each file's latest delivery.
+
+    ``keys`` is the latest-delivery table (``latest_delivery_keys``), by
+    default computed from ``rows``; pass it when ``rows`` are already
+    narrowed from the lines.  It has one row per file, not per line.  The
+    semi join lets adaptive execution measure it at run time and broadcast
+    it when it is under the broadcast threshold, else fall back to a
+    sort-merge join whose skewed partitions adaptive execution splits.
     """
-    return lines.join(latest_delivery_keys(lines), DELIVERY_KEY, "left_semi")
+    if keys is None:
+        keys = latest_delivery_keys(rows)
+    return rows.join(keys, DELIVERY_KEY, "left_semi")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from recordflow.operators.deliveries import (
     LINE_KEY,
     distinct_lines,
     latest_deliveries,
+    latest_delivery_keys,
 )
 from recordflow.operators.ranking import top_k
 from recordflow.operators.selection import lower_medians
@@ -68,10 +69,20 @@ def parse_entries(lines: DataFrame, fields: tuple[str, ...] = ("debitAccount", "
     return distinct_lines(lines.filter(is_entry_line(line)).select(*cols))
 
 
+def latest_entries(lines: DataFrame, fields: tuple[str, ...] = ("debitAccount", "creditAccount")) -> DataFrame:
+    """Parsed entries (see ``parse_entries``) of the latest delivery of
+    each file.
+
+    Lines are parsed and narrowed before they meet the latest-delivery
+    table, so whatever join strategy runs, it moves parsed fields rather
+    than whole lines."""
+    return latest_deliveries(parse_entries(lines, fields), latest_delivery_keys(lines))
+
+
 def good_entries(lines: DataFrame, fields: tuple[str, ...] = ("debitAccount", "creditAccount")) -> DataFrame:
     """Entries of the latest delivery of each file whose amount is a whole
     number; malformed amounts are left out."""
-    return parse_entries(latest_deliveries(lines), fields).filter(F.col("value").isNotNull())
+    return latest_entries(lines, fields).filter(F.col("value").isNotNull())
 
 
 def malformed_amounts(lines: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def account_summary(lines: DataFrame, file_name: str, account: str = DEFAULT_ACC
     optimizer cannot move the account test in front of it.
     """
     one_file = lines.filter(F.col("file_name") == F.lit(file_name))
-    entries = parse_entries(latest_deliveries(one_file))
+    entries = latest_entries(one_file)
     checked = entries.filter(
         F.when(F.col("value").isNull(),
                F.raise_error(F.concat(F.lit("malformed amount in "), F.col("file_name"),
@@ -173,8 +184,7 @@ def running_balance(lines: DataFrame) -> DataFrame:
 def entity_day_over_day(lines: DataFrame) -> DataFrame:
     """Each entity's total per business date, beside the total of its
     previous business date with entries."""
-    latest = latest_deliveries(lines)
-    entries = parse_entries(latest, ()).filter(F.col("value").isNotNull())
+    entries = good_entries(lines, ())
     days = (entries.select(file_entity("file_name").alias("entity"),
                            file_business_date("file_name").alias("business_date"), "value")
             .filter(F.col("business_date").isNotNull())
