@@ -83,3 +83,25 @@ def last_marker(df: DataFrame, group: str, order: str, marker: Column | str, out
     return (local.join(prev, [group, "_blk"])
             .withColumn(out, F.coalesce(F.col("_lm"), F.col("_pm")))
             .drop("_blk", "_lm", "_pm"))
+
+
+def previous_row(df: DataFrame, group: str, order: Column, block: Column, value: Column,
+                 out: str = "previous") -> DataFrame:
+    """Add ``out``: ``value`` of the row before each row within its group,
+    in ``order`` (null for the first row).
+
+    ``block`` must not decrease along ``order`` within a group (for
+    example a day bucket of a timestamp that leads ``order``).  Rows are
+    ordered within (group, block); each block's last value is looked up
+    by a window over the blocks of the group, so a group with very many
+    rows is spread over as many tasks as it has blocks.
+    """
+    staged = df.withColumn("_blk", block).withColumn("_ord", order).withColumn("_val", value)
+    local = staged.withColumn("_local_prev", F.lag("_val").over(Window.partitionBy(group, "_blk").orderBy("_ord")))
+    lasts = (staged.groupBy(group, "_blk")
+             .agg(F.max_by("_val", "_ord").alias("_last")))
+    before = (lasts.withColumn("_before", F.lag("_last").over(Window.partitionBy(group).orderBy("_blk")))
+              .select(group, "_blk", "_before"))
+    return (local.join(before, [group, "_blk"])
+            .withColumn(out, F.coalesce(F.col("_local_prev"), F.col("_before")))
+            .drop("_blk", "_ord", "_val", "_local_prev", "_before"))

@@ -458,7 +458,15 @@ def ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_summary_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_summary_all_files(ledger_lines(spark, tables_dir), DEFAULT_ACCOUNT)
+    """Write the malformed entry lines of the latest deliveries to a
+    quarantine table under the shared folder, and return the totals."""
+    from recordflow.session import work_dir
+
+    lines = ledger_lines(spark, tables_dir)
+    quarantine = (latest_entries(lines, ("debitAccount",)).filter(F.col("value").isNull())
+                  .select(*LINE_KEY, "debitAccount", "amount_text"))
+    quarantine.write.mode("overwrite").parquet(f"{work_dir(spark, 'ledger_summary_all_files')}/quarantine")
+    return account_summary_all_files(lines, DEFAULT_ACCOUNT)
 
 
 def ledger_totals_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

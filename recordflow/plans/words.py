@@ -61,28 +61,30 @@ class WordCountReport:
     distinct_words: int
 
 
-def title_word_count_job(items: DataFrame, report_dir: str, year: int = DEFAULT_YEAR) -> WordCountReport:
-    """The yearly title word count as a job: writes one report line per word
-    to ``report_dir`` (a text folder) and returns the stage counts.
-
-    The counts are observed while the report is written, so the items are
-    read once.  When no word reaches the aggregation, adaptive execution
-    may prune the observed branch; the counts then come from one direct
-    aggregate instead.
+def title_word_count_job(items: DataFrame, out_dir: str, year: int = DEFAULT_YEAR) -> WordCountReport:
+    """The yearly title word count as a job.
+
+    Writes the counts as a Parquet table (``out_dir``/counts) and one
+    report line per word as a text folder (``out_dir``/report), and
+    returns the stage counts.  The items are read once: the stage counts
+    are observed while the counts are written, and the report lines are
+    made from the written counts.  When no word reaches the aggregation,
+    adaptive execution may prune the observed branch; the item counts then
+    come from one direct aggregate instead.
     """
     read_obs, year_obs, token_obs = Observation("items"), Observation("of_year"), Observation("tokens")
     all_items = year_title_words(items.observe(read_obs, F.count(F.lit(1)).alias("n")), year)
     of_year = all_items.filter(F.col("_of_year")).observe(year_obs, F.count(F.lit(1)).alias("n"))
     words = of_year.select(F.explode("words").alias("word")).observe(token_obs, F.count(F.lit(1)).alias("n"))
-    counts = count_words(words)
-    distinct_obs = Observation("distinct")
-    report_lines(counts.observe(distinct_obs, F.count(F.lit(1)).alias("n"))).write.mode("overwrite").text(report_dir)
-    n_distinct = distinct_obs.get["n"]
-    if n_distinct == 0:
+    count_words(words).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    counts = items.sparkSession.read.parquet(f"{out_dir}/counts")
+    report_lines(counts).write.mode("overwrite").text(f"{out_dir}/report")
+    summary = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("t")).first()
+    if summary["d"] == 0:
         direct = year_title_words(items, year).agg(
             F.count(F.lit(1)).alias("a"), F.count(F.when(F.col("_of_year"), 1)).alias("b")).first()
         return WordCountReport(direct["a"], direct["b"], 0, 0)
-    return WordCountReport(read_obs.get["n"], year_obs.get["n"], token_obs.get["n"], n_distinct)
+    return WordCountReport(read_obs.get["n"], year_obs.get["n"], token_obs.get["n"], summary["d"])
 
 
 def title_word_counts_by_year(items: DataFrame) -> DataFrame:
@@ -226,7 +228,13 @@ def citation_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return title_word_counts(citation_items(spark, tables_dir), DEFAULT_YEAR)
+    """Run the yearly count as a job (counts table, report lines and stage
+    counts under the shared folder) and return the counts."""
+    from recordflow.session import work_dir
+
+    out = work_dir(spark, "title_word_count")
+    title_word_count_job(citation_items(spark, tables_dir), out, DEFAULT_YEAR)
+    return spark.read.parquet(f"{out}/counts")
 
 
 def title_word_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,9 +242,9 @@ def title_word_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     the shared folder; return the lines."""
     from recordflow.session import work_dir
 
-    items = citation_items(spark, tables_dir)
-    title_word_count_job(items, f"{work_dir(spark, 'title_word_report')}/lines", DEFAULT_YEAR)
-    return report_lines(title_word_counts(items, DEFAULT_YEAR))
+    out = work_dir(spark, "title_word_report")
+    title_word_count_job(citation_items(spark, tables_dir), out, DEFAULT_YEAR)
+    return report_lines(spark.read.parquet(f"{out}/counts"))
 
 
 def title_word_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def test_load_then_count_small_export(spark, scratch):
     assert counts == {"spread": 2, "Viral": 1, "viral": 1, "model": 1, "Model,": 1, "revised": 1, "": 1}
     stats = title_word_count_job(items, f"{scratch}/report", 2020)
     assert (stats.items_read, stats.items_of_year, stats.tokens, stats.distinct_words) == (8, 4, 8, 7)
-    lines = {r.value for r in spark.read.text(f"{scratch}/report").collect()}
+    lines = {r.value for r in spark.read.text(f"{scratch}/report/report").collect()}
     assert "Word: spread - Count: 2" in lines and "Word:  - Count: 1" in lines
     # Every load appends under fresh keys, so a second load doubles the table.
     load_citations(rows, f"{scratch}/items", columns=CSV_HEADERS)
