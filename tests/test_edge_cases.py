@@ -14,6 +14,7 @@ from recordflow.plans import ledger
 from recordflow.plans.citations import CSV_HEADERS, load_citations
 from recordflow.plans.words import title_word_count_job, title_word_counts
 from recordflow.sources.tables import read_csv, read_items
+from tests.edge_rows import ledger_line
 
 
 @pytest.mark.parametrize("text,words", [
@@ -65,15 +66,6 @@ def test_normalized_words(spark, text, words):
     assert row.w == words
 
 
-def ledger_line(prefix: str, debit: str, credit: str, amount: str, length: int) -> str:
-    """A fixed-width line: accounts left-aligned at 37 and 68, the amount
-    right-aligned to end at 130, padded with spaces to ``length``."""
-    if length == 0:
-        return ""
-    line = prefix.ljust(37) + debit.ljust(30) + " " + credit.ljust(30) + " " * 18 + amount.rjust(14)
-    return line.ljust(length)
-
-
 # Made-up ledger lines for the test.
 LEDGER_CASES = [
     ("FHA000000", "21611017", "11100001", "HEADER", 131),
