@@ -14,8 +14,8 @@ def ingest_exports(lines: DataFrame, out_dir: str, quarantine_dir: str) -> None:
     """Parse export lines and write the accepted citation rows and the
     quarantined records as two tables."""
     accepted, quarantined = parse_exports(lines)
-    accepted.write.mode("overwrite").parquet(out_dir)
-    quarantined.write.mode("overwrite").parquet(quarantine_dir)
+    accepted.write.parquet(out_dir)
+    quarantined.write.parquet(quarantine_dir)
 
 
 def citation_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

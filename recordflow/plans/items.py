@@ -150,7 +150,7 @@ def coauthor_groups(items: DataFrame) -> DataFrame:
     authors = item_authors(items).filter(F.size("authors") > 0)
     vertices = authors.select(F.explode("authors").alias("id")).distinct()
     edges = (authors.filter(F.size("authors") > 1)
-             .select(F.col("authors")[0].alias("src"), F.explode(F.slice("authors", 2, 1 << 20)).alias("dst")))
+             .select(F.col("authors")[0].alias("src"), F.explode(F.slice("authors", F.lit(2), F.size("authors") - 1)).alias("dst")))
     return (connected_components(vertices, edges)
             .select(F.col("id").alias("author"), "component", "size"))
 
@@ -169,7 +169,7 @@ def citation_items_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     from recordflow.session import work_dir
 
     out = f"{work_dir(spark, 'citation_items_flat')}/flat"
-    flatten(citation_items(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    flatten(citation_items(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -195,7 +195,7 @@ def citation_items_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from recordflow.session import work_dir
 
     out = f"{work_dir(spark, 'citation_items_dedup')}/items"
-    dedup_items(citation_items(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    dedup_items(citation_items(spark, tables_dir)).write.parquet(out)
     return read_items(spark, out)
 
 
@@ -204,7 +204,7 @@ def citation_items_json_export(spark: SparkSession, tables_dir: str) -> DataFram
     from recordflow.session import work_dir
 
     out = f"{work_dir(spark, 'citation_items_json')}/lines"
-    json_lines(citation_items(spark, tables_dir)).write.mode("overwrite").text(out)
+    json_lines(citation_items(spark, tables_dir)).write.text(out)
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 

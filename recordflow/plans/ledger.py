@@ -411,8 +411,8 @@ def write_entry_table(lines: DataFrame, out_dir: str, quarantine_dir: str) -> No
     """Write the entry table partitioned by business date, and the entry
     lines with malformed amounts to a quarantine table."""
     (entry_table(lines).repartition("business_date")
-     .write.mode("overwrite").partitionBy("business_date").parquet(out_dir))
-    malformed_amounts(lines).write.mode("overwrite").parquet(quarantine_dir)
+     .write.partitionBy("business_date").parquet(out_dir))
+    malformed_amounts(lines).write.parquet(quarantine_dir)
 
 
 def read_entry_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -465,7 +465,7 @@ def ledger_summary_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = ledger_lines(spark, tables_dir)
     quarantine = (latest_entries(lines, ("debitAccount",)).filter(F.col("value").isNull())
                   .select(*LINE_KEY, "debitAccount", "amount_text"))
-    quarantine.write.mode("overwrite").parquet(f"{work_dir(spark, 'ledger_summary_all_files')}/quarantine")
+    quarantine.write.parquet(f"{work_dir(spark, 'ledger_summary_all_files')}/quarantine")
     return account_summary_all_files(lines, DEFAULT_ACCOUNT)
 
 

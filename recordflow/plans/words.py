@@ -76,9 +76,9 @@ def title_word_count_job(items: DataFrame, out_dir: str, year: int = DEFAULT_YEA
     all_items = year_title_words(items.observe(read_obs, F.count(F.lit(1)).alias("n")), year)
     of_year = all_items.filter(F.col("_of_year")).observe(year_obs, F.count(F.lit(1)).alias("n"))
     words = of_year.select(F.explode("words").alias("word")).observe(token_obs, F.count(F.lit(1)).alias("n"))
-    count_words(words).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    count_words(words).write.parquet(f"{out_dir}/counts")
     counts = items.sparkSession.read.parquet(f"{out_dir}/counts")
-    report_lines(counts).write.mode("overwrite").text(f"{out_dir}/report")
+    report_lines(counts).write.text(f"{out_dir}/report")
     summary = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("t")).first()
     if summary["d"] == 0:
         direct = year_title_words(items, year).agg(

@@ -1,15 +1,15 @@
 """Parquet tables updated by key, for incremental and streaming jobs.
 
-Rows are stored in hash buckets of their key (one folder per bucket).  A
-merge replaces every stored row whose key appears among the updates and
-rewrites only the buckets those keys fall in, with dynamic partition
-overwrite; the other buckets are not read or written.  Rows are never
-removed by a merge: a job that deletes writes a tombstone row (for example
-a null value) that readers filter out, so a bucket never has to become
-empty.
-
-A merge is idempotent: applying the same updates twice leaves the same
-table, which makes it safe to replay a micro-batch after a failure.
+A merge never rewrites or deletes files: it appends the new rows of the
+keys it touches, tagged with a version number, into hash buckets of the
+key (one folder per bucket).  Readers take, for every key, the rows of its
+newest version.  A job that deletes writes a tombstone row (for example a
+null value) that readers filter out.
+
+One merge is one append job, which Spark commits whole or not at all, and a
+merge whose version is already stored does nothing; a micro-batch that is
+replayed after a failure, using its batch id as version, is therefore
+applied once.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.session import shared_dir
 from recordflow.sources.tables import read_parquet_or_none
 
 BUCKET = "bucket"
+VERSION = "version"
 DEFAULT_BUCKETS = 64
 
 
 class KeyedTable:
-    """A bucketed Parquet table at ``path`` keyed by ``key`` columns."""
+    """A bucketed, append-only Parquet table at ``path`` keyed by ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
@@ -36,23 +36,38 @@ class KeyedTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
+    def _stored(self) -> DataFrame | None:
+        return read_parquet_or_none(self.spark, self.path)
+
     def read(self) -> DataFrame | None:
-        """The stored rows (without the bucket column), or None if empty."""
-        df = read_parquet_or_none(self.spark, self.path)
-        return None if df is None else df.drop(BUCKET)
-
-    def merge(self, updates: DataFrame) -> None:
-        """Replace the stored rows of every key in ``updates`` by the
-        ``updates`` rows of that key (several rows per key are allowed)."""
-        shared_dir(self.spark)
-        staged = updates.withColumn(BUCKET, self._bucket())
-        stored = read_parquet_or_none(self.spark, self.path)
+        """The current rows (newest version of each key), or None when the
+        table is empty."""
+        stored = self._stored()
         if stored is None:
-            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            return
-        keys = staged.select(*self.key, BUCKET).distinct()
-        touched = keys.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi").join(keys, [*self.key, BUCKET], "left_anti")
-        merged = old.unionByName(staged.select(*stored.columns)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+            return None
+        newest = stored.groupBy(*self.key, BUCKET).agg(F.max(VERSION).alias(VERSION))
+        current = stored.join(newest, [*self.key, BUCKET, VERSION], "left_semi")
+        return current.drop(BUCKET, VERSION)
+
+    def next_version(self) -> int:
+        """One more than the newest version stored (0 for an empty table)."""
+        stored = self._stored()
+        if stored is None:
+            return 0
+        newest = stored.agg(F.max(VERSION)).first()[0]
+        return 0 if newest is None else newest + 1
+
+    def merge(self, updates: DataFrame, version: int | None = None) -> None:
+        """Make the ``updates`` rows the current rows of their keys (several
+        rows per key are allowed).  ``version`` must grow from merge to
+        merge; by default it is ``next_version()``.  A merge under a version
+        already stored does nothing."""
+        if version is None:
+            version = self.next_version()
+        else:
+            stored = self._stored()
+            if stored is not None and stored.filter(F.col(VERSION) == version).limit(1).count() > 0:
+                return
+        staged = (updates.withColumn(VERSION, F.lit(version).cast("bigint"))
+                  .withColumn(BUCKET, self._bucket()))
+        staged.write.mode("append").partitionBy(BUCKET).parquet(self.path)

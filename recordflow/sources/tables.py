@@ -55,11 +55,3 @@ def read_parquet_or_none(spark: SparkSession, path: str):
         return spark.read.parquet(path)
     except AnalysisException:
         return None
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite the Parquet table at ``path`` with ``df``, even when ``df``
-    was computed from that same table: the result is first checkpointed to
-    the session's checkpoint folder, which cuts the lineage to the old
-    files before they are replaced."""
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)

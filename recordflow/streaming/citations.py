@@ -52,9 +52,9 @@ class ExportIngest:
             files = files.join(done.filter(F.col("batch_id") < batch_id), "file_name", "left_anti")
         new_lines = lines.join(files, "file_name", "left_semi")
         accepted, quarantined = parse_exports(new_lines)
-        self.rows.merge(accepted)
-        self.quarantine.merge(quarantined)
-        self.files.merge(files.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self.rows.merge(accepted, batch_id)
+        self.quarantine.merge(quarantined, batch_id)
+        self.files.merge(files.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
         return self.rows.read()
@@ -90,13 +90,13 @@ class CitationLoad:
             prior = stored.join(candidates.select("accession_no"), "accession_no", "left_semi")
             candidates = latest_versions(prior.unionByName(candidates), "accession_no", "ingested_at")
         winners = candidates.checkpoint(eager=True)
-        self.versions.merge(winners)
+        self.versions.merge(winners, batch_id)
         items = rows_to_items(winners.filter(F.col("title").isNotNull()), RECORD_COLUMNS,
                               key=F.col("accession_no"))
         tombstones = winners.filter(F.col("title").isNull()).select(
             F.col("accession_no").alias("citation_code"),
             F.lit(None).cast(ITEM_TABLE_SCHEMA["item"].dataType).alias("item"))
-        self.items.merge(items.unionByName(tombstones))
+        self.items.merge(items.unionByName(tombstones), batch_id)
 
     def result(self) -> DataFrame:
         return self.items.read().filter(F.col("item").isNotNull())
@@ -123,14 +123,15 @@ def title_word_count_stream(spark: SparkSession, source_dir: str, file_glob: str
     Items are deduplicated by key in the stream's state, so an item read
     again after a restart is counted once; the running counts live in the
     stateful aggregation, and each batch's changed counts replace the
-    stored ones."""
+    stored ones (the batch id is the version)."""
     counts = KeyedTable(spark, f"{table_dir}/counts", ["word"])
     items = read_stream(spark, source_dir, file_glob, ITEM_TABLE_SCHEMA, max_files_per_trigger)
     words = (items.dropDuplicates(["citation_code"])
              .filter(number_of("item", "publishedYear") == F.lit(str(year)))
              .select(F.explode(space_tokens(text_of("item", "title"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    run_batches(words, lambda batch, batch_id: counts.merge(batch), checkpoint_dir, output_mode="update")
+    run_batches(words, lambda batch, batch_id: counts.merge(batch, batch_id), checkpoint_dir,
+                output_mode="update")
     return counts
 
 

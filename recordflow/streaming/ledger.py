@@ -14,7 +14,6 @@ from recordflow.functions.fixed_width import file_business_date
 from recordflow.operators.deliveries import DELIVERY_KEY, LINE_KEY, latest_deliveries
 from recordflow.plans.ledger import MICROS_PER_DAY, TOTAL_TYPE, parse_entries
 from recordflow.sources.keyed import KeyedTable
-from recordflow.sources.tables import read_parquet_or_none
 from recordflow.streaming.common import read_stream, run_batches
 
 LINE_SCHEMA = T.StructType([
@@ -39,8 +38,9 @@ class DailyTotalsStream:
 
     first_deliveries: the first delivery of every file seen (by file_name);
     late_deliveries and malformed_entries: the side outputs;
-    contributions: per-batch totals, one partition per batch id, so a
-    replayed batch overwrites its own contribution.
+    contributions: the totals each batch adds, keyed by batch id, so a
+    replayed batch writes the same rows again and counts once.
+    Every merge uses the batch id as its version.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, allowance_days: int = 7):
@@ -49,7 +49,8 @@ class DailyTotalsStream:
         self.firsts = KeyedTable(spark, f"{table_dir}/first_deliveries", ["file_name"])
         self.late = KeyedTable(spark, f"{table_dir}/late_deliveries", DELIVERY_KEY)
         self.malformed = KeyedTable(spark, f"{table_dir}/malformed_entries", LINE_KEY)
-        self.contributions = f"{table_dir}/contributions"
+        self.contributions = KeyedTable(spark, f"{table_dir}/contributions",
+                                        ["batch_id", "business_date", "debitAccount"])
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
@@ -63,19 +64,19 @@ class DailyTotalsStream:
                   .checkpoint(eager=True))
         on_time = firsts.filter(~F.col("late")).select(*DELIVERY_KEY)
         entries = parse_entries(lines.join(on_time, DELIVERY_KEY, "left_semi"), ("debitAccount",))
-        self.malformed.merge(_malformed(entries))
+        self.malformed.merge(_malformed(entries), batch_id)
         totals = (entries.filter(F.col("value").isNotNull())
                   .groupBy(file_business_date("file_name").alias("business_date"), "debitAccount")
                   .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"),
                        F.count(F.lit(1)).alias("n_entries"))
                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.contributions))
-        self.late.merge(firsts.filter(F.col("late")).select(*DELIVERY_KEY, "business_date"))
-        self.firsts.merge(firsts.select("file_name", "arrived_at", F.lit(batch_id).cast("bigint").alias("batch_id")))
+        self.contributions.merge(totals, batch_id)
+        self.late.merge(firsts.filter(F.col("late")).select(*DELIVERY_KEY, "business_date"), batch_id)
+        self.firsts.merge(firsts.select("file_name", "arrived_at", F.lit(batch_id).cast("bigint").alias("batch_id")),
+                          batch_id)
 
     def result(self) -> DataFrame:
-        parts = read_parquet_or_none(self.spark, self.contributions)
+        parts = self.contributions.read()
         if parts is None:
             schema = "business_date date, debitAccount string, total_value decimal(38,0), n_entries bigint"
             return self.spark.createDataFrame([], schema)
@@ -102,7 +103,8 @@ class IncrementalTotals:
 
     contributions: each file's totals per account pair from its latest
     delivery processed so far, plus one marker row per file; summary: the
-    account-pair totals, recomputed for the pairs a batch touches.
+    account-pair totals, recomputed for the pairs a batch touches.  Every
+    merge uses the batch id as its version.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
@@ -121,7 +123,7 @@ class IncrementalTotals:
                           .drop("_known"))
         deliveries = deliveries.checkpoint(eager=True)
         entries = parse_entries(newest.join(deliveries, DELIVERY_KEY, "left_semi"))
-        self.quarantine.merge(_malformed(entries))
+        self.quarantine.merge(_malformed(entries), batch_id)
         per_file = (entries.filter(F.col("value").isNotNull())
                     .groupBy("file_name", "arrived_at", "debitAccount", "creditAccount")
                     .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"),
@@ -136,7 +138,7 @@ class IncrementalTotals:
             replaced = stored.join(deliveries.select("file_name"), "file_name", "left_semi")
             pairs = pairs.unionByName(replaced.select("debitAccount", "creditAccount"))
         pairs = pairs.filter(F.col("debitAccount").isNotNull()).distinct().checkpoint(eager=True)
-        self.contributions.merge(new)
+        self.contributions.merge(new, batch_id)
         current = self.contributions.read().join(pairs, ["debitAccount", "creditAccount"], "left_semi")
         recomputed = (current.groupBy("debitAccount", "creditAccount")
                       .agg(F.sum("total_value").cast(TOTAL_TYPE).alias("total_value"),
@@ -144,7 +146,7 @@ class IncrementalTotals:
         emptied = (pairs.join(recomputed, ["debitAccount", "creditAccount"], "left_anti")
                    .select("debitAccount", "creditAccount", F.lit(0).cast(TOTAL_TYPE).alias("total_value"),
                            F.lit(0).cast("bigint").alias("n_entries")))
-        self.summary.merge(recomputed.unionByName(emptied))
+        self.summary.merge(recomputed.unionByName(emptied), batch_id)
 
     def result(self) -> DataFrame:
         table = self.summary.read()
