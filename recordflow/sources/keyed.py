@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.session import shared_dir
 from recordflow.sources.tables import read_parquet_or_none
 
 BUCKET = "bucket"
@@ -39,15 +40,29 @@ class KeyedTable:
     def _stored(self) -> DataFrame | None:
         return read_parquet_or_none(self.spark, self.path)
 
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        newest = stored.groupBy(*self.key, BUCKET).agg(F.max(VERSION).alias(VERSION))
+        return stored.join(newest, [*self.key, BUCKET, VERSION], "left_semi").drop(BUCKET, VERSION)
+
     def read(self) -> DataFrame | None:
         """The current rows (newest version of each key), or None when the
         table is empty."""
         stored = self._stored()
+        return None if stored is None else self._newest(stored)
+
+    def lookup(self, keys: DataFrame) -> DataFrame | None:
+        """The current rows of the keys in ``keys`` (which holds the key
+        columns), or None when the table is empty.  Only the buckets the
+        keys fall in are read: their ids (at most ``buckets`` values) select
+        the bucket folders before the scan."""
+        stored = self._stored()
         if stored is None:
             return None
-        newest = stored.groupBy(*self.key, BUCKET).agg(F.max(VERSION).alias(VERSION))
-        current = stored.join(newest, [*self.key, BUCKET, VERSION], "left_semi")
-        return current.drop(BUCKET, VERSION)
+        shared_dir(self.spark)
+        wanted = keys.select(*self.key).distinct().withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        touched = [r[0] for r in wanted.select(BUCKET).distinct().collect()]
+        in_buckets = stored.filter(F.col(BUCKET).isin(touched))
+        return self._newest(in_buckets.join(wanted, [*self.key, BUCKET], "left_semi"))
 
     def next_version(self) -> int:
         """One more than the newest version stored (0 for an empty table)."""

@@ -47,7 +47,7 @@ class ExportIngest:
         Files recorded by this same batch id count as new, so a replayed
         batch redoes its own work."""
         files = lines.select("file_name").distinct()
-        done = self.files.read()
+        done = self.files.lookup(files)
         if done is not None:
             files = files.join(done.filter(F.col("batch_id") < batch_id), "file_name", "left_anti")
         new_lines = lines.join(files, "file_name", "left_semi")
@@ -85,9 +85,8 @@ class CitationLoad:
         accession number only if it is newer (see ``latest_versions``);
         an accession whose current title is null keeps a tombstone item."""
         candidates = latest_records(rows)
-        stored = self.versions.read()
-        if stored is not None:
-            prior = stored.join(candidates.select("accession_no"), "accession_no", "left_semi")
+        prior = self.versions.lookup(candidates.select("accession_no"))
+        if prior is not None:
             candidates = latest_versions(prior.unionByName(candidates), "accession_no", "ingested_at")
         winners = candidates.checkpoint(eager=True)
         self.versions.merge(winners, batch_id)

@@ -54,7 +54,7 @@ class DailyTotalsStream:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        seen = self.firsts.read()
+        seen = self.firsts.lookup(firsts)
         if seen is not None:
             firsts = firsts.join(seen.filter(F.col("batch_id") < batch_id), "file_name", "left_anti")
         firsts = (firsts.withColumn("business_date", file_business_date("file_name"))
@@ -115,7 +115,7 @@ class IncrementalTotals:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         newest = latest_deliveries(lines)
         deliveries = newest.select(*DELIVERY_KEY).distinct()
-        stored = self.contributions.read()
+        stored = self.contributions.lookup(deliveries)
         if stored is not None:
             known = stored.groupBy("file_name").agg(F.max("arrived_at").alias("_known"))
             deliveries = (deliveries.join(known, "file_name", "left")
