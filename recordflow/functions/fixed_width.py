@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordflow.functions.numbers import whole_amount
-
 # Characters U+0000 to U+0020, the set Java's String.trim removes.  Spark's
 # trim removes spaces only, so fields are stripped of this set instead.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
@@ -74,11 +72,6 @@ def is_entry_line(line: Column | str,
     return ~line.startswith(header_prefix) & (F.length(line) > min_length)
 
 
-def amount_value(line: Column | str) -> Column:
-    """The amount field as ``decimal(28,0)``, null when malformed."""
-    return whole_amount(ledger_field(line, "amount"))
-
-
 def yyyymmdd(c: Column | str) -> Column:
     """A ``YYYYMMDD`` text as a date, null unless it is a valid calendar date."""
     c = _col(c)

@@ -23,6 +23,7 @@ from recordflow.functions.fixed_width import (
     file_business_date,
     file_entity,
     is_entry_line,
+    is_header_line,
     ledger_field,
     yyyymmdd,
 )
@@ -50,8 +51,7 @@ MICROS_PER_DAY = 86_400_000_000
 # Entry parsing
 
 
-def parse_entries(lines: DataFrame, fields: tuple[str, ...] = ("debitAccount", "creditAccount"),
-                  keep_line: bool = False) -> DataFrame:
+def parse_entries(lines: DataFrame, fields: tuple[str, ...] = ("debitAccount", "creditAccount")) -> DataFrame:
     """Entry lines with their parsed fields, one row per physical line.
 
     Columns: file_name, arrived_at, line_no, the requested layout fields,
@@ -64,8 +64,6 @@ def parse_entries(lines: DataFrame, fields: tuple[str, ...] = ("debitAccount", "
     cols = [F.col(c) for c in LINE_KEY]
     cols += [ledger_field(line, name).alias(name) for name in fields]
     cols += [amount_text.alias("amount_text"), whole_amount(amount_text).alias("value")]
-    if keep_line:
-        cols.append(line)
     return distinct_lines(lines.filter(is_entry_line(line)).select(*cols))
 
 
@@ -285,7 +283,7 @@ def file_check(lines: DataFrame) -> DataFrame:
     """Per delivery: counts of line kinds and malformed amounts, the total of
     the well-formed amounts and whether the delivery is fit to load."""
     line = F.col("line")
-    header = line.startswith(HEADER_PREFIX)
+    header = is_header_line(line)
     entry = is_entry_line(line)
     value = whole_amount(ledger_field(line, "amount"))
     flags = lines.select(

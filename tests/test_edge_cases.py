@@ -179,3 +179,34 @@ def test_word_count_over_odd_items(spark, scratch):
     assert {r.word: r.n for r in title_word_counts(items, 2020).collect()} == {"a": 2, "b": 1}
     stats = title_word_count_job(items, f"{scratch}/report", 1900)
     assert (stats.items_read, stats.items_of_year, stats.tokens, stats.distinct_words) == (6, 0, 0, 0)
+
+
+def test_text_files_to_ledger_summary(spark, scratch):
+    from recordflow.sources.tables import read_lines
+
+    path = f"{scratch}/LEDGER_E0001_20240101_00000001.DAT"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(ledger_line(*c) for c in LEDGER_CASES) + "\n")
+    lines = (read_lines(spark, path)
+             .select(F.lit("LEDGER_E0001_20240101_00000001.DAT").alias("file_name"),
+                     F.lit("2024-01-02 00:00:00").cast("timestamp").alias("arrived_at"),
+                     F.monotonically_increasing_id().alias("line_no"), "line"))
+    got = {(r.creditAccount, int(r.total_value))
+           for r in ledger.account_summary(lines, "LEDGER_E0001_20240101_00000001.DAT").collect()}
+    assert got == {("11100001", 750), ("11100002", 40), ("", 7)}
+
+
+def test_items_round_trip_through_json_lines(spark, scratch):
+    from recordflow.sources.tables import write_items
+
+    items = item_frame(spark)
+    write_items(items, f"{scratch}/json", fmt="json")
+    back = read_items(spark, f"{scratch}/json", fmt="json")
+    def as_set(df):
+        return {(r.citation_code, tuple(sorted((k, v.S, v.N) for k, v in r.item.items()))) for r in df.collect()}
+    assert as_set(back) == as_set(items)
+    # A corrupt line fails the read instead of becoming a null item.
+    with open(f"{scratch}/json/broken.json", "w", encoding="utf-8") as f:
+        f.write('{"citation_code": "x", "item": {"title": \n')
+    with pytest.raises(Exception):
+        read_items(spark, f"{scratch}/json", fmt="json").collect()

@@ -8,7 +8,6 @@ import os
 import tempfile
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from recordflow.plans import citations, ledger, words
