@@ -111,7 +111,7 @@ def parse_csv_file(lines):
     return records
 
 
-WHITE_SPACE = re.compile(r"[\t\n\x0b\f\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t\n\x0b\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def normalized_words(text):
