@@ -74,19 +74,21 @@ def parse_exports(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataF
     accepted: file_name, line_no and the nine citation columns, taken by
     header name (a missing header or an empty cell gives null).
     quarantined: file_name, line_no, reason and the record text, for
-    records whose cell count differs from the header's or with text after
-    a closing quote.  A record that is one empty line is skipped.
+    records whose cell count differs from the header's, with text after a
+    closing quote, or of a file without line 1.  A record that is one
+    empty line is skipped.  The header table has one small row per file.
     """
     records = export_records(lines, block_rows)
     parsed = (records.filter(~((F.col("n_lines") == 1) & (F.col("text") == "")))
               .withColumn("_p", parse_record("text")))
     headers = (parsed.filter(F.col("line_no") == 1)
                .select("file_name", F.col("_p.cells").alias("header")))
-    body = parsed.filter(F.col("line_no") > 1).join(headers, "file_name")
+    body = parsed.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     cells = F.col("_p.cells")
     count_error = F.when(F.size(cells) != F.size("header"),
                          F.format_string("%d cells where the header has %d", F.size(cells), F.size("header")))
-    reason = F.coalesce(F.col("_p.error"), count_error)
+    no_header = F.when(F.col("header").isNull(), F.lit("file has no header line"))
+    reason = F.coalesce(no_header, F.col("_p.error"), count_error)
     checked = body.withColumn("reason", reason)
     picks = []
     for column, name in EXPORT_COLUMNS:

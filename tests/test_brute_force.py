@@ -124,6 +124,10 @@ def test_csv_ingest_of_awkward_file(spark):
         assert ok[8].language is None
         bad = {r.line_no for r in quarantined.collect()}
         assert bad == {4, 5, 6, 9}
+    headless = lines.filter("line_no > 1")
+    accepted, quarantined = parse_exports(headless)
+    assert accepted.count() == 0
+    assert {r.reason for r in quarantined.collect()} == {"file has no header line"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
