@@ -14,14 +14,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and work tables.
 
-    The folder comes from the session's ``spark.checkpoint.dir``.  Only a
-    local session without that setting gets a fresh folder of its own, so
+    The folder comes from the session's ``spark.checkpoint.dir`` (or the
+    checkpoint folder already set on its context).  Only a local session
+    without either gets a fresh folder of its own, so
     tests and notebooks work out of the box; a cluster session without it is
     an error, because a machine-local folder is not visible to executors.
     """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if not configured:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+    if not configured:
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         master = spark.sparkContext.master
         if not master.startswith("local"):
