@@ -134,6 +134,16 @@ def totals_all_accounts(lines: DataFrame) -> DataFrame:
     return pair_totals(good_entries(lines))
 
 
+def currency_totals(lines: DataFrame) -> DataFrame:
+    """Totals and entry counts per (debitAccount, currency) over the latest
+    deliveries, so amounts in different currencies are never added
+    together.  The currency is positions 98-101, stripped."""
+    entries = good_entries(lines, ("debitAccount", "currency"))
+    return (entries.groupBy("debitAccount", "currency")
+            .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"),
+                 F.count(F.lit(1)).alias("n_entries")))
+
+
 def trial_balance(lines: DataFrame) -> DataFrame:
     """Debit total, credit total and balance of every account.
 
@@ -471,6 +481,10 @@ def ledger_totals_all_accounts(spark: SparkSession, tables_dir: str) -> DataFram
     return totals_all_accounts(ledger_lines(spark, tables_dir))
 
 
+def ledger_currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return currency_totals(ledger_lines(spark, tables_dir))
+
+
 def ledger_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trial_balance(ledger_lines(spark, tables_dir))
 
