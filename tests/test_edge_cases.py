@@ -57,7 +57,7 @@ def test_java_trim(spark, text, value):
 
 @pytest.mark.parametrize("text,words", [
     ("Hello,  World!", ["hello", "world"]),
-    (" COVID-19\ttrial\n(phase 2)", ["covid-19", "trial", "phase", "2"]),
+    ("\u00a0Flu-B\ttrial\n(phase 2)", ["flu-b", "trial", "phase", "2"]),
     ("--- ...", []),
     ("Évaluation  d'ÉTÉ", ["évaluation", "d'été"]),
 ])
