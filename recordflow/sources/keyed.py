@@ -64,6 +64,22 @@ class KeyedTable:
         in_buckets = stored.filter(F.col(BUCKET).isin(touched))
         return self._newest(in_buckets.join(wanted, [*self.key, BUCKET], "left_semi"))
 
+    def compact(self, target_path: str) -> "KeyedTable":
+        """Write the current rows, under one version, as a new table at
+        ``target_path`` (which must not exist) and return it.  The old
+        table is left as it is; callers switch to the new one, whose reads
+        no longer scan the old history."""
+        stored = self._stored()
+        target = KeyedTable(self.spark, target_path, self.key, self.buckets)
+        if stored is None:
+            return target
+        version = stored.agg(F.max(VERSION)).first()[0]
+        newest = stored.groupBy(*self.key, BUCKET).agg(F.max(VERSION).alias(VERSION))
+        current = stored.join(newest, [*self.key, BUCKET, VERSION], "left_semi")
+        (current.withColumn(VERSION, F.lit(version).cast("bigint"))
+         .write.mode("errorifexists").partitionBy(BUCKET).parquet(target_path))
+        return target
+
     def next_version(self) -> int:
         """One more than the newest version stored (0 for an empty table)."""
         stored = self._stored()

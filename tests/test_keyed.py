@@ -1,0 +1,28 @@
+"""Keyed tables: merges by key, replays, lookups and compaction."""
+
+from __future__ import annotations
+
+from recordflow.sources.keyed import KeyedTable
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_merge_replay_lookup_and_compact(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], buckets=4)
+    assert table.read() is None
+    table.merge(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v long"), 0)
+    # Key b gets two rows, key c a tombstone-like zero; key a is untouched.
+    update = spark.createDataFrame([("b", 20), ("b", 21), ("c", 0)], "k string, v long")
+    table.merge(update, 1)
+    table.merge(spark.createDataFrame([("b", 99)], "k string, v long"), 1)
+    assert rows(table.read()) == [("a", 1), ("b", 20), ("b", 21), ("c", 0)]
+    looked = table.lookup(spark.createDataFrame([("b",), ("z",)], "k string"))
+    assert rows(looked) == [("b", 20), ("b", 21)]
+    assert table.next_version() == 2
+    compacted = table.compact(f"{scratch}/t2")
+    assert rows(compacted.read()) == rows(table.read())
+    compacted.merge(spark.createDataFrame([("a", 10)], "k string, v long"))
+    assert rows(compacted.read()) == [("a", 10), ("b", 20), ("b", 21), ("c", 0)]
+    assert rows(table.read()) == [("a", 1), ("b", 20), ("b", 21), ("c", 0)]
