@@ -4,8 +4,9 @@ Two sets with Jaccard similarity at least t = num/den share at least
 ceil(t * |x|) elements, so under any fixed order of the elements they share
 one of the first |x| - ceil(t * |x|) + 1 elements of each set (the prefix).
 Ordering elements by ascending global frequency puts rare words in the
-prefixes, so few pairs meet as candidates; every candidate is then checked
-exactly.  Identical sets are collapsed first, so a set repeated many times
+prefixes, so few pairs meet as candidates; a positional filter drops the
+candidates whose remaining elements cannot reach the overlap needed, and
+every candidate left is checked exactly.  Identical sets are collapsed first, so a set repeated many times
 is joined once.
 """
 
@@ -20,6 +21,12 @@ def _min_overlap(size: F.Column, num: int, den: int) -> F.Column:
     return F.floor((size * num + (den - 1)) / den).cast("bigint")
 
 
+def _overlap_for_pair(size_a: F.Column, size_b: F.Column, num: int, den: int) -> F.Column:
+    """The least overlap two sets of these sizes need for Jaccard >= t:
+    ceil(t / (1 + t) * (size_a + size_b)), with t = num / den."""
+    return F.floor(((size_a + size_b) * num + (num + den - 1)) / (num + den)).cast("bigint")
+
+
 def identical_groups(sets: DataFrame) -> DataFrame:
     """(id, rep, tokens): ``rep`` is the smallest id among the sets equal to
     this one."""
@@ -39,14 +46,20 @@ def similar_set_pairs(reps: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
                .groupBy("rep", "s")
                .agg(F.array_sort(F.collect_list(F.struct("f", "token"))).alias("ordered")))
     prefix_len = F.col("s") - _min_overlap(F.col("s"), num, den) + 1
-    prefixes = ordered.select("rep", "s", F.explode(F.slice("ordered", 1, prefix_len)).alias("p"))
-    prefixes = prefixes.select("rep", "s", F.col("p.token").alias("token"))
-    a = prefixes.select(F.col("rep").alias("rep_a"), F.col("s").alias("s_a"), "token")
-    b = prefixes.select(F.col("rep").alias("rep_b"), F.col("s").alias("s_b"), "token")
+    prefixes = ordered.select("rep", "s", F.posexplode(F.slice("ordered", 1, prefix_len)).alias("i", "p"))
+    prefixes = prefixes.select("rep", "s", (F.col("i") + 1).alias("pos"), F.col("p.token").alias("token"))
+    a = prefixes.select(F.col("rep").alias("rep_a"), F.col("s").alias("s_a"), F.col("pos").alias("pos_a"), "token")
+    b = prefixes.select(F.col("rep").alias("rep_b"), F.col("s").alias("s_b"), F.col("pos").alias("pos_b"), "token")
+    # Positional filter: from a shared token at positions pos_a and pos_b
+    # the overlap can reach at most 1 + the fewer tokens left after it; a
+    # true pair passes at its first shared token, which lies in both
+    # prefixes, so dropping the other rows loses no pair.
+    reachable = F.least(F.col("s_a") - F.col("pos_a"), F.col("s_b") - F.col("pos_b")) + 1
     candidates = (a.join(b, "token")
                   .filter((F.col("rep_a") < F.col("rep_b"))
                           & (F.col("s_b") >= _min_overlap(F.col("s_a"), num, den))
-                          & (F.col("s_a") >= _min_overlap(F.col("s_b"), num, den)))
+                          & (F.col("s_a") >= _min_overlap(F.col("s_b"), num, den))
+                          & (reachable >= _overlap_for_pair(F.col("s_a"), F.col("s_b"), num, den)))
                   .select("rep_a", "rep_b").distinct())
     tok = reps.select("rep", "tokens")
     with_sets = (candidates
