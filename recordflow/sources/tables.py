@@ -48,10 +48,14 @@ def write_items(items: DataFrame, path: str, fmt: str = "parquet", mode: str = "
 
 
 def read_parquet_or_none(spark: SparkSession, path: str):
-    """The Parquet table at ``path``, or None when nothing is there yet."""
+    """The Parquet table at ``path``, or None when nothing is there yet
+    (no folder, or a folder without data files, as an append of no rows
+    leaves).  Any other failure to read it is raised."""
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
