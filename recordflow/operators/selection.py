@@ -2,7 +2,8 @@
 
 Both operators avoid sorting a whole group in one task: they first count
 rows per (group, value) or per (group, hash bucket), which map-side partial
-aggregation shrinks, and sort only those counts.
+aggregation shrinks, and order only those counts; a group with too many
+distinct values is narrowed digit by digit instead.
 """
 
 from __future__ import annotations
@@ -10,20 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import shared_dir
+
 # Hash buckets per group for sampling: the rows of one boundary bucket are
 # about 1/65536 of their group.
 BUCKET_BITS = 16
 _POSITIVE_63 = 0x7FFFFFFFFFFFFFFF
 
 
-def lower_medians(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
+# Groups with at most this many distinct values are ordered in one window;
+# wider ones go through the radix selection.
+WINDOW_VALUES = 1 << 20
+DIGIT_BITS = 16
+_SIGN_BIT = -(1 << 63)
+
+
+def lower_medians(counts: DataFrame, group: str, value: str, count: str,
+                  window_values: int = WINDOW_VALUES) -> DataFrame:
     """The lower median of ``value`` per ``group``: the element at position
     ceil(n / 2) of the group's values in ascending order.
 
     ``counts`` holds one row per (group, value) with its multiplicity in
-    ``count``, so the running count is taken over distinct values, not
-    rows.  Returns (group, median).
+    ``count``; ``value`` is a whole number that fits 64 bits.  Returns
+    (group, median).  When every group has at most ``window_values``
+    distinct values (one small aggregate checks), each group's values are
+    ordered in one window; otherwise the exact radix selection runs, which
+    never orders more than 65,536 rows of one group in a task.
     """
+    widest = counts.groupBy(group).agg(F.count(F.lit(1)).alias("w")).agg(F.max("w")).first()[0] or 0
+    if widest <= window_values:
+        return _window_medians(counts, group, value, count)
+    return _radix_medians(counts, group, value, count)
+
+
+def _window_medians(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
     running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(group)
     ranked = (counts.withColumn("_cum", F.sum(count).over(running))
@@ -32,6 +53,43 @@ def lower_medians(counts: DataFrame, group: str, value: str, count: str) -> Data
             .groupBy(group).agg(F.min(value).alias("median")))
 
 
+def _radix_medians(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Exact selection by 16-bit digits, most significant first.
+
+    Values are mapped to unsigned order (sign bit flipped).  Each pass
+    counts the remaining candidates of every group by their next digit (at
+    most 65,536 rows per group), finds the digit holding the wanted rank,
+    and keeps only the candidates with that digit, so the candidates shrink
+    each pass and no pass orders more than one digit's histogram.
+    """
+    shared_dir(counts.sparkSession)
+    keyed = counts.select(group, F.col(value).cast("bigint").alias("_v"), F.col(count).alias("_c"),
+                          F.col(value).cast("bigint").bitwiseXOR(F.lit(_SIGN_BIT)).alias("_u"))
+    wanted = (keyed.groupBy(group).agg(F.sum("_c").alias("_n"))
+              .select(group, F.expr("(_n + 1) div 2").alias("_r")))
+    candidates = keyed
+    for shift in (48, 32, 16, 0):
+        digit = F.shiftrightunsigned(F.col("_u"), shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
+        hist = (candidates.groupBy(group, digit.alias("_d"))
+                .agg(F.sum("_c").alias("_dc"), F.min("_v").alias("_dv")))
+        running = Window.partitionBy(group).orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        placed = (hist.withColumn("_cum", F.sum("_dc").over(running)).join(wanted, group)
+                  .filter(F.col("_cum") >= F.col("_r")))
+        chosen = (placed.groupBy(group)
+                  .agg(F.min(F.struct("_d", (F.col("_r") - (F.col("_cum") - F.col("_dc"))).alias("_r2"),
+                                      "_dv")).alias("_pick"))
+                  .select(group, F.col("_pick._d").alias("_d"), F.col("_pick._r2").alias("_r"),
+                          F.col("_pick._dv").alias("_dv"))
+                  .checkpoint(eager=True))
+        if shift == 0:
+            return chosen.select(group, F.col("_dv").alias("median"))
+        candidates = (candidates.withColumn("_d", digit)
+                      .join(chosen.select(group, "_d"), [group, "_d"], "left_semi").drop("_d")
+                      .checkpoint(eager=True))
+        wanted = chosen.select(group, "_r")
+    raise AssertionError("unreachable")
+
+
 def smallest_k_by_hash(df: DataFrame, group: str, key_cols: list[str], rate: float, seed: int) -> DataFrame:
     """Exactly ceil(rate * n) rows of each group of n rows: those with the
     smallest seeded hash of ``key_cols`` (ties by the key itself).

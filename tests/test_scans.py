@@ -53,3 +53,27 @@ def test_previous_row_across_blocks(spark):
     want = {(g, i): (None if i == 0 else next(v for gg, ii, v in rows if gg == g and ii == i - 1))
             for g, i, _ in rows}
     assert got == want
+
+
+def test_radix_and_window_medians_agree(spark):
+    from recordflow.operators.selection import lower_medians
+
+    rnd = random.Random(11)
+    rows = []
+    for g, spread in (("hot", 10 ** 15), ("neg", 50), ("one", 0), ("wide", 2 ** 62)):
+        for _ in range(400 if g == "hot" else 60):
+            v = rnd.randint(-spread, spread)
+            rows.append((g, v, rnd.randint(1, 3)))
+    rows.append(("edge", -(2 ** 63), 1))
+    rows.append(("edge", 2 ** 63 - 1, 1))
+    rows.append(("edge", 0, 1))
+    counts = (spark.createDataFrame(rows, "g string, v long, c long")
+              .groupBy("g", "v").agg(F.sum("c").alias("c")))
+    by_window = {r.g: r.median for r in lower_medians(counts, "g", "v", "c").collect()}
+    by_radix = {r.g: r.median for r in lower_medians(counts, "g", "v", "c", window_values=0).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        values = sorted(v for gg, v, c in rows for _ in range(c) if gg == g)
+        expected[g] = values[(len(values) + 1) // 2 - 1]
+    assert by_window == expected
+    assert by_radix == expected
