@@ -36,6 +36,7 @@ from recordflow.operators.deliveries import (
 )
 from recordflow.operators.ranking import top_k
 from recordflow.operators.selection import lower_medians
+from recordflow.session import checkpointed
 from recordflow.sources.tables import read_table
 
 DEFAULT_ACCOUNT = "21611017"
@@ -250,8 +251,7 @@ def amount_outliers(lines: DataFrame, min_entries: int = 20, threshold: float =
     of (m, mad) per account.
     """
     entries = good_entries(lines, ("debitAccount",)).select(*LINE_KEY, "debitAccount", "value")
-    counts = (entries.groupBy("debitAccount", "value").agg(F.count(F.lit(1)).alias("c"))
-              .checkpoint(eager=True))
+    counts = checkpointed(entries.groupBy("debitAccount", "value").agg(F.count(F.lit(1)).alias("c")))
     big = (counts.groupBy("debitAccount").agg(F.sum("c").alias("n"))
            .filter(F.col("n") >= min_entries).select("debitAccount"))
     counted = counts.join(big, "debitAccount", "left_semi")
@@ -439,7 +439,9 @@ def sample_audit(lines: DataFrame, rate: float = 0.01, seed: int = 0) -> DataFra
     debit account with n entries, the same for the same seed and input."""
     from recordflow.operators.selection import smallest_k_by_hash
 
-    entries = good_entries(lines)
+    # The selection reads the entries twice (histogram, then rows); a
+    # checkpoint keeps the parse, copy removal and join from running twice.
+    entries = checkpointed(good_entries(lines))
     sample = smallest_k_by_hash(entries, "debitAccount", LINE_KEY, rate, seed)
     return sample.select(*LINE_KEY, "debitAccount", "creditAccount",
                          F.col("value").cast(AMOUNT_TYPE).alias("value"))

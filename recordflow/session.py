@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,3 +46,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, which
+    cuts its lineage: later steps, and tasks rerun after a lost executor,
+    start from the written rows."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

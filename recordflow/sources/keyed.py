@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.session import shared_dir
+from recordflow.session import checkpointed
 from recordflow.sources.tables import read_parquet_or_none
 
 BUCKET = "bucket"
@@ -58,8 +58,7 @@ class KeyedTable:
         stored = self._stored()
         if stored is None:
             return None
-        shared_dir(self.spark)
-        wanted = keys.select(*self.key).distinct().withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        wanted = checkpointed(keys.select(*self.key).distinct().withColumn(BUCKET, self._bucket()))
         touched = [r[0] for r in wanted.select(BUCKET).distinct().collect()]
         in_buckets = stored.filter(F.col(BUCKET).isin(touched))
         return self._newest(in_buckets.join(wanted, [*self.key, BUCKET], "left_semi"))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.items import ITEM_TABLE_SCHEMA
+from recordflow.functions.items import ITEM_TABLE_SCHEMA, number_of, text_of
 from recordflow.functions.text import space_tokens
-from recordflow.functions.items import number_of, text_of
 from recordflow.operators.versions import latest_versions
 from recordflow.plans.citations import RECORD_COLUMNS, latest_records, rows_to_items
 from recordflow.sources.csv_records import parse_exports
+from recordflow.session import checkpointed
 from recordflow.sources.keyed import KeyedTable
 from recordflow.streaming.common import read_stream, run_batches
 
@@ -88,7 +88,7 @@ class CitationLoad:
         prior = self.versions.lookup(candidates.select("accession_no"))
         if prior is not None:
             candidates = latest_versions(prior.unionByName(candidates), "accession_no", "ingested_at")
-        winners = candidates.checkpoint(eager=True)
+        winners = checkpointed(candidates)
         self.versions.merge(winners, batch_id)
         items = rows_to_items(winners.filter(F.col("title").isNotNull()), RECORD_COLUMNS,
                               key=F.col("accession_no"))

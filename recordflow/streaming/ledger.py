@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from recordflow.functions.fixed_width import file_business_date
 from recordflow.operators.deliveries import DELIVERY_KEY, LINE_KEY, latest_deliveries
 from recordflow.plans.ledger import MICROS_PER_DAY, TOTAL_TYPE, parse_entries
+from recordflow.session import checkpointed
 from recordflow.sources.keyed import KeyedTable
 from recordflow.streaming.common import read_stream, run_batches
 
@@ -57,11 +58,11 @@ class DailyTotalsStream:
         seen = self.firsts.lookup(firsts)
         if seen is not None:
             firsts = firsts.join(seen.filter(F.col("batch_id") < batch_id), "file_name", "left_anti")
-        firsts = (firsts.withColumn("business_date", file_business_date("file_name"))
-                  .withColumn("late", (F.unix_micros("arrived_at")
-                                       - F.unix_date("business_date").cast("bigint") * MICROS_PER_DAY)
-                              > F.lit(self.allowance_days * MICROS_PER_DAY))
-                  .checkpoint(eager=True))
+        firsts = checkpointed(
+            firsts.withColumn("business_date", file_business_date("file_name"))
+            .withColumn("late", (F.unix_micros("arrived_at")
+                                 - F.unix_date("business_date").cast("bigint") * MICROS_PER_DAY)
+                        > F.lit(self.allowance_days * MICROS_PER_DAY)))
         on_time = firsts.filter(~F.col("late")).select(*DELIVERY_KEY)
         entries = parse_entries(lines.join(on_time, DELIVERY_KEY, "left_semi"), ("debitAccount",))
         self.malformed.merge(_malformed(entries), batch_id)
@@ -121,7 +122,7 @@ class IncrementalTotals:
             deliveries = (deliveries.join(known, "file_name", "left")
                           .filter(F.col("_known").isNull() | (F.col("arrived_at") >= F.col("_known")))
                           .drop("_known"))
-        deliveries = deliveries.checkpoint(eager=True)
+        deliveries = checkpointed(deliveries)
         entries = parse_entries(newest.join(deliveries, DELIVERY_KEY, "left_semi"))
         self.quarantine.merge(_malformed(entries), batch_id)
         per_file = (entries.filter(F.col("value").isNotNull())
@@ -132,12 +133,12 @@ class IncrementalTotals:
                                     F.lit(None).cast("string").alias("creditAccount"),
                                     F.lit(0).cast(TOTAL_TYPE).alias("total_value"),
                                     F.lit(0).cast("bigint").alias("n_entries"))
-        new = per_file.unionByName(markers).checkpoint(eager=True)
+        new = checkpointed(per_file.unionByName(markers))
         pairs = new.select("debitAccount", "creditAccount")
         if stored is not None:
             replaced = stored.join(deliveries.select("file_name"), "file_name", "left_semi")
             pairs = pairs.unionByName(replaced.select("debitAccount", "creditAccount"))
-        pairs = pairs.filter(F.col("debitAccount").isNotNull()).distinct().checkpoint(eager=True)
+        pairs = checkpointed(pairs.filter(F.col("debitAccount").isNotNull()).distinct())
         self.contributions.merge(new, batch_id)
         current = self.contributions.read().join(pairs, ["debitAccount", "creditAccount"], "left_semi")
         recomputed = (current.groupBy("debitAccount", "creditAccount")
