@@ -205,7 +205,8 @@ def test_items_round_trip_through_json_lines(spark, scratch):
     def as_set(df):
         return {(r.citation_code, tuple(sorted((k, v.S, v.N) for k, v in r.item.items()))) for r in df.collect()}
     assert as_set(back) == as_set(items)
-    # A corrupt line fails the read instead of becoming a null item.
+    # A corrupt line, made up for the test, fails the read instead of
+    # becoming a null item.
     with open(f"{scratch}/json/broken.json", "w", encoding="utf-8") as f:
         f.write('{"citation_code": "x", "item": {"title": \n')
     with pytest.raises(Exception):

@@ -17,7 +17,10 @@ from recordflow.streaming import ledger as ledger_streams
 from tests.compare import norm
 from tests.conftest import data_root
 
-TABLES = f"{data_root()}/sf0.01" if os.environ.get("TEST_DATA_DIR") else ""
+
+
+def tables_dir() -> str:
+    return f"{data_root()}/sf0.01"
 
 
 def land(df, folder: str, name: str) -> None:
@@ -34,7 +37,7 @@ def rows(df):
 
 
 def test_ledger_streams_across_restarts(spark, scratch):
-    lines = spark.read.parquet(f"{TABLES}/ledger_file_lines.parquet")
+    lines = spark.read.parquet(f"{tables_dir()}/ledger_file_lines.parquet")
     deliveries = [(r.file_name, r.arrived_at) for r in
                   lines.select("file_name", "arrived_at").distinct().orderBy("arrived_at").collect()]
     source = f"{scratch}/landing"
@@ -66,7 +69,7 @@ def test_ledger_streams_across_restarts(spark, scratch):
 
 
 def test_redelivery_replaces_earlier_contribution(spark, scratch):
-    lines = spark.read.parquet(f"{TABLES}/ledger_file_lines.parquet")
+    lines = spark.read.parquet(f"{tables_dir()}/ledger_file_lines.parquet")
     name = lines.agg(F.min("file_name")).first()[0]
     first = lines.filter(F.col("file_name") == name)
     at = first.agg(F.max("arrived_at")).first()[0]
@@ -82,7 +85,7 @@ def test_redelivery_replaces_earlier_contribution(spark, scratch):
 
 
 def test_citation_streams_across_restarts(spark, scratch):
-    records = spark.read.parquet(f"{TABLES}/citation_records.parquet")
+    records = spark.read.parquet(f"{tables_dir()}/citation_records.parquet")
     bounds = records.agg(F.expr("percentile_approx(ingested_at, array(0.25, 0.5, 0.75))")).first()[0]
     source = f"{scratch}/records"
     edges = [None, *bounds, None]
@@ -101,7 +104,7 @@ def test_citation_streams_across_restarts(spark, scratch):
 
 
 def test_word_count_stream_counts_each_item_once(spark, scratch):
-    items = spark.read.parquet(f"{TABLES}/citation_items.parquet")
+    items = spark.read.parquet(f"{tables_dir()}/citation_items.parquet")
     source = f"{scratch}/items"
     land(items.filter(F.col("citation_code") < "8"), source, "first")
     citation_streams.title_word_count_stream(spark, source, "*.parquet", f"{scratch}/wc", f"{scratch}/wc_ck")
@@ -114,7 +117,7 @@ def test_word_count_stream_counts_each_item_once(spark, scratch):
 
 
 def test_csv_stream_ingests_each_file_once(spark, scratch):
-    lines = spark.read.parquet(f"{TABLES}/citation_export_lines.parquet")
+    lines = spark.read.parquet(f"{tables_dir()}/citation_export_lines.parquet")
     names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     source = f"{scratch}/exports"
     for i, name in enumerate(names):
