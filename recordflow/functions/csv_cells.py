@@ -1,109 +1,71 @@
-"""RFC 4180 cell scanning for one line or one record of a CSV export.
+"""RFC 4180 cell scanning for one line or one record of a CSV export, as
+Spark expressions.
 
 ',' separates cells.  A cell starting with '"' is quoted up to an unpaired
 '"'; inside it '""' is one quote and commas and newlines are data.  Text
 after a closing quote, up to the next comma, is kept but marks the record
 malformed.  A quote inside an unquoted cell is data.
 
-These are small per-value helpers run inside Arrow-batched pandas UDFs; the
-scans jump between quotes and commas with ``str.find``, so the Python loop
-runs once per cell, not once per character.
+The patterns use possessive quantifiers, so each cell is read one way only
+(a '"' inside a quoted cell is a doubled quote when the next character is
+'"', else the closing quote) and matching stays linear in the text.  They
+run as Java regular expressions inside the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-# Ship these helpers to Python workers inside the UDF itself, so executors
-# need no copy of this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 TEXT_AFTER_QUOTE = "text after closing quote"
 UNCLOSED_QUOTE = "unclosed quote"
 
-
-def scan_cells(text: str, in_quotes: bool = False) -> tuple[list[str], bool, str | None]:
-    """Split ``text`` into cells.
-
-    ``in_quotes`` says the text starts inside a quoted cell (the line before
-    ended inside one).  Returns the cells, whether the text ends inside a
-    quoted cell, and the first malformation found (or None).
-    """
-    cells: list[str] = []
-    buf: list[str] = []
-    error: str | None = None
-    pos, n = 0, len(text)
-    quoted = in_quotes
-    while True:
-        if not quoted:
-            if pos < n and text[pos] == '"':
-                quoted = True
-                pos += 1
-                continue
-            j = text.find(",", pos)
-            if j < 0:
-                cells.append("".join(buf) + text[pos:])
-                return cells, False, error
-            cells.append("".join(buf) + text[pos:j])
-            buf = []
-            pos = j + 1
-            continue
-        j = text.find('"', pos)
-        if j < 0:
-            buf.append(text[pos:])
-            cells.append("".join(buf))
-            return cells, True, error or UNCLOSED_QUOTE
-        buf.append(text[pos:j])
-        if j + 1 < n and text[j + 1] == '"':
-            buf.append('"')
-            pos = j + 2
-            continue
-        quoted = False
-        pos = j + 1
-        k = text.find(",", pos)
-        tail = text[pos:] if k < 0 else text[pos:k]
-        if tail:
-            error = error or TEXT_AFTER_QUOTE
-            buf.append(tail)
-        cells.append("".join(buf))
-        buf = []
-        if k < 0:
-            return cells, False, error
-        pos = k + 1
-
-
-def ends_in_quotes(text: str, in_quotes: bool) -> bool:
-    """Whether a line ends inside a quoted cell, given how it starts."""
-    return scan_cells(text, in_quotes)[1]
-
-
-TRANSITION_TYPE = T.StructType([T.StructField("from_out", T.BooleanType()),
-                                T.StructField("from_in", T.BooleanType())])
-RECORD_TYPE = T.StructType([T.StructField("cells", T.ArrayType(T.StringType())),
-                            T.StructField("error", T.StringType())])
-
-
-@pandas_udf(TRANSITION_TYPE)
-def quote_transitions(text: pd.Series) -> pd.DataFrame:
-    """For each line: does it end inside quotes when it starts outside
-    (``from_out``) and when it starts inside (``from_in``)?"""
-    return pd.DataFrame({
-        "from_out": [ends_in_quotes(t, False) for t in text],
-        "from_in": [ends_in_quotes(t, True) for t in text],
-    })
-
-
-@pandas_udf(RECORD_TYPE)
-def parse_record(text: pd.Series) -> pd.DataFrame:
-    """Cells of each record text and its malformation, if any."""
-    cells, errors = [], []
-    for t in text:
-        c, _, e = scan_cells(t, False)
-        cells.append(c)
-        errors.append(e)
-    return pd.DataFrame({"cells": cells, "error": errors})
+# Inside a quoted cell: characters other than '"', or doubled quotes.
+_QUOTED_BODY = r'(?:[^"]|"")*+'
+# Complete cells, each followed by its comma, from the start of a cell.
+_CELLS = r'(?:(?:"' + _QUOTED_BODY + r'"[^,]*+|[^,"][^,]*+|),)*+'
+# A text that, read from the start of a cell, ends inside a quoted cell.
+ENDS_INSIDE_FROM_OUT = r'\A' + _CELLS + '"' + _QUOTED_BODY + r'\z'
+# A text that, read from inside a quoted cell, ends inside a quoted cell.
+ENDS_INSIDE_FROM_IN = r'\A' + _QUOTED_BODY + r'(?:\z|"[^,]*+,' + _CELLS + '"' + _QUOTED_BODY + r'\z)'
+# One raw cell after its leading comma; the record is prefixed with ','.
+_RAW_CELL = r'\G,("' + _QUOTED_BODY + r'"[^,]*+|"' + _QUOTED_BODY + r'|[^,"][^,]*+|)'
+_CLOSED = r'\A"(' + _QUOTED_BODY + r')"([^,]*+)\z'
+_UNCLOSED = r'\A"(' + _QUOTED_BODY + r')\z'
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def quote_transitions(text: Column | str) -> Column:
+    """struct(from_out, from_in): does the line end inside a quoted cell
+    when it starts outside (at a cell start), and when it starts inside
+    one?"""
+    text = _col(text)
+    return F.struct(text.rlike(ENDS_INSIDE_FROM_OUT).alias("from_out"),
+                    text.rlike(ENDS_INSIDE_FROM_IN).alias("from_in"))
+
+
+def _cell_value(raw: Column) -> Column:
+    closed = raw.rlike(_CLOSED)
+    unclosed = raw.rlike(_UNCLOSED)
+    content_closed = F.regexp_replace(F.regexp_extract(raw, _CLOSED, 1), '""', '"')
+    tail = F.regexp_extract(raw, _CLOSED, 2)
+    content_open = F.regexp_replace(F.regexp_extract(raw, _UNCLOSED, 1), '""', '"')
+    return (F.when(closed, F.concat(content_closed, tail))
+            .when(unclosed, content_open)
+            .otherwise(raw))
+
+
+def parse_record(text: Column | str) -> Column:
+    """struct(cells, error): the cell values of a record and its first
+    malformation (text after a closing quote, else an unclosed quote), or
+    null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(text)), F.lit(_RAW_CELL), 1)
+    cells = F.transform(raw, _cell_value)
+    after_quote = F.exists(raw, lambda c: c.rlike(_CLOSED) & (F.regexp_extract(c, _CLOSED, 2) != ""))
+    unclosed = F.element_at(raw, -1).rlike(_UNCLOSED)
+    error = (F.when(after_quote, F.lit(TEXT_AFTER_QUOTE))
+             .when(unclosed, F.lit(UNCLOSED_QUOTE)))
+    return F.struct(cells.alias("cells"), error.alias("error"))

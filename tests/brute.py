@@ -126,3 +126,53 @@ def normalized_words(text):
             b = len(keep) - keep[::-1].index(True)
             out.append(piece[a:b])
     return out
+
+
+def scan_cells(text: str, in_quotes: bool = False) -> tuple[list[str], bool, str | None]:
+    """Split ``text`` into cells.
+
+    ``in_quotes`` says the text starts inside a quoted cell (the line before
+    ended inside one).  Returns the cells, whether the text ends inside a
+    quoted cell, and the first malformation found (or None).
+    """
+    cells: list[str] = []
+    buf: list[str] = []
+    error: str | None = None
+    pos, n = 0, len(text)
+    quoted = in_quotes
+    while True:
+        if not quoted:
+            if pos < n and text[pos] == '"':
+                quoted = True
+                pos += 1
+                continue
+            j = text.find(",", pos)
+            if j < 0:
+                cells.append("".join(buf) + text[pos:])
+                return cells, False, error
+            cells.append("".join(buf) + text[pos:j])
+            buf = []
+            pos = j + 1
+            continue
+        j = text.find('"', pos)
+        if j < 0:
+            buf.append(text[pos:])
+            cells.append("".join(buf))
+            return cells, True, error or "unclosed quote"
+        buf.append(text[pos:j])
+        if j + 1 < n and text[j + 1] == '"':
+            buf.append('"')
+            pos = j + 2
+            continue
+        quoted = False
+        pos = j + 1
+        k = text.find(",", pos)
+        tail = text[pos:] if k < 0 else text[pos:k]
+        if tail:
+            error = error or "text after closing quote"
+            buf.append(tail)
+        cells.append("".join(buf))
+        buf = []
+        if k < 0:
+            return cells, False, error
+        pos = k + 1

@@ -92,3 +92,19 @@ def test_pair_totals_sum_to_entry_total(spark):
     totals = ledger.totals_all_accounts(lines).agg(F.sum("total_value"), F.sum("n_entries")).first()
     entries = ledger.good_entries(lines).agg(F.sum("value"), F.count("*")).first()
     assert (int(totals[0]), totals[1]) == (int(entries[0]), entries[1])
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=st.sampled_from(list('ab,"\n \r')), max_size=14), min_size=1, max_size=60))
+def test_csv_cells_match_a_plain_scan(spark, values):
+    from recordflow.functions.csv_cells import parse_record, quote_transitions
+    from tests.brute import scan_cells
+
+    rows = column_of(spark, values).select("i", quote_transitions("v").alias("q"),
+                                           parse_record("v").alias("p")).collect()
+    for r in rows:
+        v = values[r.i]
+        cells, _, error = scan_cells(v, False)
+        assert (r.q.from_out, r.q.from_in) == (scan_cells(v, False)[1], scan_cells(v, True)[1])
+        assert list(r.p.cells) == cells
+        assert r.p.error == error
