@@ -8,7 +8,7 @@ header.  A quoted cell may hold newlines, so one record can span lines.
 The job runs in four steps, all distributed:
 
 1. each line's quote transition: does it end inside a quoted cell, for
-   either start state (an Arrow-batched scan, one pass over the text);
+   either start state (two regular-expression tests per line);
 2. the state at the start of each line, by a blocked scan over line order
    (``recordflow.operators.scan``), so a huge file is split across tasks;
 3. the first line of each record, by the same blocked scan; the lines of
