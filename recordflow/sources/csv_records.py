@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.csv_cells import parse_record, quote_transitions
+from recordflow.functions.csv_cells import UNCLOSED_QUOTE, parse_record, quote_transitions
 from recordflow.operators.scan import BLOCK_ROWS, last_marker, two_state_scan
 
 # Output column -> header cell naming it in an export file.
@@ -52,20 +52,37 @@ def clean_text(text: F.Column, line_no: F.Column) -> F.Column:
 
 def export_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Records of the export files: (file_name, line_no of the record's
-    first line, n_lines, text).  ``block_rows`` is the number of line
-    numbers scanned together in one task."""
+    first line, n_lines, unclosed, text).
+
+    A record is ``unclosed`` when its last line ends inside a quoted cell,
+    which happens only when a quote never closes and the record runs to the
+    end of its file.  Such a record gets no text (its first line only), so
+    it is never gathered in one task; the lines of every other record are
+    joined in order.  ``block_rows`` is the number of line numbers scanned
+    together in one task."""
     cleaned = lines.select("file_name", "line_no", clean_text(F.col("text"), F.col("line_no")).alias("text"))
     moves = cleaned.withColumn("_t", quote_transitions("text")).select(
         "file_name", "line_no", "text", F.col("_t.from_out").alias("_to_out"), F.col("_t.from_in").alias("_to_in"))
     starts = two_state_scan(moves, "file_name", "line_no", "_to_out", "_to_in", out="_inside",
                             block_rows=block_rows)
-    firsts = last_marker(starts, "file_name", "line_no", ~F.col("_inside"), out="record_line",
+    ends = starts.withColumn("_ends_inside", F.when(F.col("_inside"), F.col("_to_in")).otherwise(F.col("_to_out")))
+    firsts = last_marker(ends, "file_name", "line_no", ~F.col("_inside"), out="record_line",
                          block_rows=block_rows)
-    return (firsts.groupBy("file_name", "record_line")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
-            .select("file_name", F.col("record_line").alias("line_no"), "n_lines",
-                    F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text")))
+    key = ["file_name", "record_line"]
+    shape = (firsts.groupBy(*key)
+             .agg(F.count(F.lit(1)).alias("n_lines"),
+                  F.max_by("_ends_inside", "line_no").alias("unclosed"),
+                  F.min_by("text", "line_no").alias("_first_text")))
+    closed = shape.filter(~F.col("unclosed"))
+    texts = (firsts.join(closed.select(*key), key, "left_semi")
+             .groupBy(*key)
+             .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
+             .select(*key, F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text")))
+    whole = closed.join(texts, key).select(*key, "n_lines", "unclosed", "text")
+    open_ended = shape.filter(F.col("unclosed")).select(*key, "n_lines", "unclosed",
+                                                         F.col("_first_text").alias("text"))
+    return (whole.unionByName(open_ended)
+            .withColumnRenamed("record_line", "line_no"))
 
 
 def parse_exports(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
@@ -73,14 +90,15 @@ def parse_exports(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataF
 
     accepted: file_name, line_no and the nine citation columns, taken by
     header name (a missing header or an empty cell gives null).
-    quarantined: file_name, line_no, reason and the record text, for
-    records whose cell count differs from the header's, with text after a
-    closing quote, or of a file without line 1.  A record that is one
+    quarantined: file_name, line_no, reason and the record text (the first
+    line only for an unclosed quote), for records whose cell count differs
+    from the header's, with text after a closing quote or a quote that never
+    closes, or of a file without line 1.  A record that is one
     empty line is skipped.  The header table has one small row per file.
     """
     records = export_records(lines, block_rows)
     parsed = (records.filter(~((F.col("n_lines") == 1) & (F.col("text") == "")))
-              .withColumn("_p", parse_record("text")))
+              .withColumn("_p", F.when(~F.col("unclosed"), parse_record("text"))))
     headers = (parsed.filter(F.col("line_no") == 1)
                .select("file_name", F.col("_p.cells").alias("header")))
     body = parsed.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
@@ -88,7 +106,8 @@ def parse_exports(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataF
     count_error = F.when(F.size(cells) != F.size("header"),
                          F.format_string("%d cells where the header has %d", F.size(cells), F.size("header")))
     no_header = F.when(F.col("header").isNull(), F.lit("file has no header line"))
-    reason = F.coalesce(no_header, F.col("_p.error"), count_error)
+    unclosed = F.when(F.col("unclosed"), F.lit(UNCLOSED_QUOTE))
+    reason = F.coalesce(no_header, unclosed, F.col("_p.error"), count_error)
     checked = body.withColumn("reason", reason)
     picks = []
     for column, name in EXPORT_COLUMNS:

@@ -122,8 +122,10 @@ def test_csv_ingest_of_awkward_file(spark):
         assert ok[2].title == "Multi\nline, title" and ok[2].abstract == 'He said "hi"'
         assert ok[8].title is None and ok[8].authors is None and ok[8].study is None and ok[8].tags == "T"
         assert ok[8].language is None
-        bad = {r.line_no for r in quarantined.collect()}
-        assert bad == {4, 5, 6, 9}
+        bad = {r.line_no: r for r in quarantined.collect()}
+        assert sorted(bad) == [4, 5, 6, 9]
+        assert bad[4].reason == "text after closing quote"
+        assert bad[9].reason == "unclosed quote" and bad[9].text.startswith("CR6,")
     headless = lines.filter("line_no > 1")
     accepted, quarantined = parse_exports(headless)
     assert accepted.count() == 0
