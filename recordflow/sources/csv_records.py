@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.csv_cells import UNCLOSED_QUOTE, parse_record, quote_transitions
 from recordflow.operators.scan import BLOCK_ROWS, last_marker, two_state_scan
+from recordflow.session import checkpointed
 
 # Output column -> header cell naming it in an export file.
 EXPORT_COLUMNS = [
@@ -52,37 +53,43 @@ def clean_text(text: F.Column, line_no: F.Column) -> F.Column:
 
 def export_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Records of the export files: (file_name, line_no of the record's
-    first line, n_lines, unclosed, text).
+    first line, n_lines, unclosed, text), checkpointed.
 
     A record is ``unclosed`` when its last line ends inside a quoted cell,
     which happens only when a quote never closes and the record runs to the
     end of its file.  Such a record gets no text (its first line only), so
     it is never gathered in one task; the lines of every other record are
-    joined in order.  ``block_rows`` is the number of line numbers scanned
-    together in one task."""
+    joined in order.  The quote state of every line is computed on narrow
+    rows (file, line, two flags) and checkpointed before the text is joined
+    back, so the scans run once.  ``block_rows`` is the number of line
+    numbers scanned together in one task."""
     cleaned = lines.select("file_name", "line_no", clean_text(F.col("text"), F.col("line_no")).alias("text"))
-    moves = cleaned.withColumn("_t", quote_transitions("text")).select(
-        "file_name", "line_no", "text", F.col("_t.from_out").alias("_to_out"), F.col("_t.from_in").alias("_to_in"))
+    moves = checkpointed(cleaned.select("file_name", "line_no", quote_transitions("text").alias("_t"))
+                         .select("file_name", "line_no", F.col("_t.from_out").alias("_to_out"),
+                                 F.col("_t.from_in").alias("_to_in")))
     starts = two_state_scan(moves, "file_name", "line_no", "_to_out", "_to_in", out="_inside",
                             block_rows=block_rows)
     ends = starts.withColumn("_ends_inside", F.when(F.col("_inside"), F.col("_to_in")).otherwise(F.col("_to_out")))
-    firsts = last_marker(ends, "file_name", "line_no", ~F.col("_inside"), out="record_line",
-                         block_rows=block_rows)
+    state = checkpointed(last_marker(ends, "file_name", "line_no", ~F.col("_inside"), out="record_line",
+                                     block_rows=block_rows)
+                         .select("file_name", "line_no", "record_line", "_ends_inside"))
     key = ["file_name", "record_line"]
-    shape = (firsts.groupBy(*key)
+    shape = (state.groupBy(*key)
              .agg(F.count(F.lit(1)).alias("n_lines"),
-                  F.max_by("_ends_inside", "line_no").alias("unclosed"),
-                  F.min_by("text", "line_no").alias("_first_text")))
-    closed = shape.filter(~F.col("unclosed"))
-    texts = (firsts.join(closed.select(*key), key, "left_semi")
+                  F.max_by("_ends_inside", "line_no").alias("unclosed")))
+    placed = cleaned.join(state.select("file_name", "line_no", "record_line"), ["file_name", "line_no"])
+    closed = shape.filter(~F.col("unclosed")).select(*key)
+    texts = (placed.join(closed, key, "left_semi")
              .groupBy(*key)
              .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
              .select(*key, F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text")))
-    whole = closed.join(texts, key).select(*key, "n_lines", "unclosed", "text")
-    open_ended = shape.filter(F.col("unclosed")).select(*key, "n_lines", "unclosed",
-                                                         F.col("_first_text").alias("text"))
-    return (whole.unionByName(open_ended)
-            .withColumnRenamed("record_line", "line_no"))
+    firsts = (placed.filter(F.col("line_no") == F.col("record_line"))
+              .select(*key, F.col("text").alias("_first_text")))
+    records = (shape.join(firsts, key)
+               .join(texts, key, "left")
+               .select("file_name", F.col("record_line").alias("line_no"), "n_lines", "unclosed",
+                       F.when(F.col("unclosed"), F.col("_first_text")).otherwise(F.col("text")).alias("text")))
+    return checkpointed(records)
 
 
 def parse_exports(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
