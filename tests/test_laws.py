@@ -132,3 +132,14 @@ def test_trial_balance_sums_to_zero(spark, folder):
     tables = f"{data_root()}/{folder}"
     total = ledger.ledger_trial_balance(spark, tables).agg(F.sum("balance")).first()[0]
     assert int(total) == 0
+
+
+def test_keyed_upsert_rerun_and_older_rows(spark, scratch):
+    tables = f"{data_root()}/sf0.01"
+    records = spark.read.parquet(f"{tables}/citation_records.parquet")
+    want = {r.citation_code: norm(r.item) for r in upsert_items(records, None).collect()}
+    cut = records.agg(F.expr("percentile_approx(ingested_at, 0.5)")).first()[0]
+    citations.upsert_item_table(spark, records.filter(F.col("ingested_at") > F.lit(cut)), f"{scratch}/t")
+    citations.upsert_item_table(spark, records, f"{scratch}/t")
+    again = citations.upsert_item_table(spark, records, f"{scratch}/t")
+    assert {r.citation_code: norm(r.item) for r in again.collect()} == want
