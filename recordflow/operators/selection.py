@@ -106,7 +106,7 @@ def smallest_k_by_hash(df: DataFrame, group: str, key_cols: list[str], rate: flo
     running = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = (hist.withColumn("_cum", F.sum("_c").over(running))
             .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-            .withColumn("_k", F.expr(f"CAST(ceil(CAST('{rate!r}' AS DECIMAL(20, 12)) * _n) AS BIGINT)")))
+            .withColumn("_k", F.expr(f"CAST(ceil(CAST('{rate:.12f}' AS DECIMAL(20, 12)) * _n) AS BIGINT)")))
     cut = (hist.filter(F.col("_cum") >= F.col("_k"))
            .groupBy(group)
            .agg(F.min(F.struct("_b", (F.col("_cum") - F.col("_c")).alias("_before"), "_k")).alias("_cut"))

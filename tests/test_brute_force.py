@@ -175,3 +175,12 @@ def test_sample_audit(spark):
     assert other != set(keys)
     half = ledger.sample_audit(lines, 0.5, seed=7).groupBy("debitAccount").count().collect()
     assert {r.debitAccount: r["count"] for r in half} == {a: math.ceil(n / 2) for a, n in sizes.items()}
+
+
+def test_sample_audit_small_rate(spark):
+    tables = f"{data_root()}/sf0.01"
+    lines = spark.read.parquet(f"{tables}/ledger_file_lines.parquet")
+    sizes = {r.debitAccount: r.n for r in ledger.good_entries(lines).groupBy("debitAccount")
+             .agg(F.count("*").alias("n")).collect()}
+    got = ledger.sample_audit(lines, 0.00001, seed=3).groupBy("debitAccount").count().collect()
+    assert {r.debitAccount: r["count"] for r in got} == {a: 1 for a in sizes}
