@@ -11,7 +11,7 @@ from recordflow.functions.items import ITEM_TABLE_SCHEMA, number_of, text_of
 from recordflow.functions.text import space_tokens
 from recordflow.operators.versions import latest_versions
 from recordflow.plans.citations import RECORD_COLUMNS, latest_records, rows_to_items
-from recordflow.sources.csv_records import parse_exports
+from recordflow.sources.csv_records import EXPORT_COLUMNS, parse_exports
 from recordflow.session import checkpointed
 from recordflow.sources.keyed import KeyedTable
 from recordflow.streaming.common import read_stream, run_batches
@@ -46,6 +46,8 @@ class ExportIngest:
         """Ingest the files of one micro-batch that no earlier batch took.
         Files recorded by this same batch id count as new, so a replayed
         batch redoes its own work."""
+        if lines.isEmpty():
+            return
         files = lines.select("file_name").distinct()
         done = self.files.lookup(files)
         if done is not None:
@@ -57,7 +59,11 @@ class ExportIngest:
         self.files.merge(files.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.rows.read()
+        rows = self.rows.read()
+        if rows is None:
+            columns = ", ".join(f"{name} string" for name, _ in EXPORT_COLUMNS)
+            return self.rows.spark.createDataFrame([], f"file_name string, line_no bigint, {columns}")
+        return rows
 
 
 def ingest_export_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
@@ -84,6 +90,8 @@ class CitationLoad:
         """Merge one micro-batch: a row replaces the stored version of its
         accession number only if it is newer (see ``latest_versions``);
         an accession whose current title is null keeps a tombstone item."""
+        if rows.isEmpty():
+            return
         candidates = latest_records(rows)
         prior = self.versions.lookup(candidates.select("accession_no"))
         if prior is not None:
@@ -98,7 +106,10 @@ class CitationLoad:
         self.items.merge(items.unionByName(tombstones), batch_id)
 
     def result(self) -> DataFrame:
-        return self.items.read().filter(F.col("item").isNotNull())
+        items = self.items.read()
+        if items is None:
+            return self.items.spark.createDataFrame([], ITEM_TABLE_SCHEMA)
+        return items.filter(F.col("item").isNotNull())
 
 
 def load_citation_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
@@ -129,8 +140,11 @@ def title_word_count_stream(spark: SparkSession, source_dir: str, file_glob: str
              .filter(number_of("item", "publishedYear") == F.lit(str(year)))
              .select(F.explode(space_tokens(text_of("item", "title"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    run_batches(words, lambda batch, batch_id: counts.merge(batch, batch_id), checkpoint_dir,
-                output_mode="update")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            counts.merge(batch, batch_id)
+
+    run_batches(words, apply, checkpoint_dir, output_mode="update")
     return counts
 
 

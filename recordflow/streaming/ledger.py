@@ -54,6 +54,8 @@ class DailyTotalsStream:
                                         ["batch_id", "business_date", "debitAccount"])
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
+        if lines.isEmpty():
+            return
         firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
         seen = self.firsts.lookup(firsts)
         if seen is not None:
@@ -114,6 +116,8 @@ class IncrementalTotals:
         self.quarantine = KeyedTable(spark, f"{table_dir}/quarantine", LINE_KEY)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
+        if lines.isEmpty():
+            return
         newest = latest_deliveries(lines)
         deliveries = newest.select(*DELIVERY_KEY).distinct()
         stored = self.contributions.lookup(deliveries)
@@ -151,6 +155,9 @@ class IncrementalTotals:
 
     def result(self) -> DataFrame:
         table = self.summary.read()
+        if table is None:
+            return self.contributions.spark.createDataFrame(
+                [], "debitAccount string, creditAccount string, total_value decimal(38,0), n_entries bigint")
         return table.filter(F.col("n_entries") > 0)
 
 

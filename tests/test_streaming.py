@@ -130,3 +130,24 @@ def test_csv_stream_ingests_each_file_once(spark, scratch):
     accepted, quarantined = parse_exports(lines)
     assert rows(ingest.result().select(*accepted.columns)) == rows(accepted)
     assert rows(ingest.quarantine.read().select(*quarantined.columns)) == rows(quarantined)
+
+
+def test_streams_over_an_empty_folder(spark, scratch):
+    source = f"{scratch}/empty"
+    os.makedirs(source)
+    lines = spark.createDataFrame([], ledger_streams.LINE_SCHEMA)
+    land(lines, source, "nothing")
+    totals = ledger_streams.incremental_totals(spark, source, "*.parquet", f"{scratch}/t", f"{scratch}/ck")
+    assert totals.result().count() == 0
+    daily = ledger_streams.daily_totals_stream(spark, source, "*.parquet", f"{scratch}/d", f"{scratch}/dck")
+    assert daily.result().count() == 0
+    records = spark.createDataFrame([], citation_streams.RECORD_SCHEMA)
+    land(records, f"{scratch}/records", "nothing")
+    load = citation_streams.load_citation_stream(spark, f"{scratch}/records", "*.parquet", f"{scratch}/l",
+                                                 f"{scratch}/lck")
+    assert load.result().count() == 0
+    exports = spark.createDataFrame([], citation_streams.EXPORT_LINE_SCHEMA)
+    land(exports, f"{scratch}/exports", "nothing")
+    ingest = citation_streams.ingest_export_stream(spark, f"{scratch}/exports", "*.parquet", f"{scratch}/c",
+                                                   f"{scratch}/cck")
+    assert ingest.result().count() == 0
