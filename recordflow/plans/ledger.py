@@ -423,10 +423,15 @@ def write_entry_table(lines: DataFrame, out_dir: str, quarantine_dir: str) -> No
     malformed_amounts(lines).write.parquet(quarantine_dir)
 
 
+ENTRY_TABLE_SCHEMA = ("file_name string, arrived_at timestamp, line_no bigint, debitAccount string, "
+                      "creditAccount string, value decimal(28,0), business_date date")
+
+
 def read_entry_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.option("basePath", out_dir).parquet(out_dir)
-            .select("file_name", "arrived_at", "line_no",
-                    F.col("business_date").cast("date").alias("business_date"),
+    """The entry table written by ``write_entry_table``, with its explicit
+    schema (an empty table has no files to infer one from)."""
+    return (spark.read.schema(ENTRY_TABLE_SCHEMA).option("basePath", out_dir).parquet(out_dir)
+            .select("file_name", "arrived_at", "line_no", "business_date",
                     "debitAccount", "creditAccount", "value"))
 
 

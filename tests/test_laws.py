@@ -143,3 +143,19 @@ def test_keyed_upsert_rerun_and_older_rows(spark, scratch):
     citations.upsert_item_table(spark, records, f"{scratch}/t")
     again = citations.upsert_item_table(spark, records, f"{scratch}/t")
     assert {r.citation_code: norm(r.item) for r in again.collect()} == want
+
+
+def test_jobs_over_empty_tables(spark, scratch):
+    from recordflow.plans import exports, ledger, titles
+
+    for name in ["citation_records", "citation_items", "citation_export_lines", "ledger_file_lines"]:
+        schema = spark.read.parquet(f"{data_root()}/sf0.001/{name}.parquet").schema
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (ledger.ledger_entries, ledger.ledger_totals_all_accounts, ledger.ledger_summary,
+                ledger.ledger_account_components, ledger.ledger_amount_outliers, ledger.ledger_sample_audit,
+                exports.citation_csv_ingest, citations.load_citations_job, words.title_word_count,
+                titles.duplicate_title_clusters, titles.near_duplicate_titles, item_jobs.coauthor_components):
+        assert job(spark, scratch).count() == 0
+    counts = {r.stage: r.n for r in citations.citation_stage_counts(spark, scratch).collect()}
+    assert counts == {s: 0 for s in ["rows_read", "rows_kept", "years_rejected", "items_read", "items_of_year",
+                                     "tokens", "distinct_words"]}
