@@ -10,7 +10,8 @@ import pytest
 from recordflow.operators.similarity import similar_pairs
 
 
-@pytest.mark.parametrize("seed,threshold", [(1, (4, 5)), (2, (4, 5)), (3, (1, 2)), (4, (9, 10))])
+@pytest.mark.parametrize("seed,threshold", [(1, (4, 5)), (2, (4, 5)), (3, (1, 2)), (4, (9, 10)),
+                                            (5, (3, 10)), (6, (2, 3)), (7, (3, 4))])
 def test_similar_pairs_match_brute_force(spark, seed, threshold):
     rnd = random.Random(seed)
     vocab = [f"w{i}" for i in range(12)]
