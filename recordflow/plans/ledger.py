@@ -465,14 +465,16 @@ def first_file_name(lines: DataFrame) -> str:
     return lines.agg(F.min("file_name")).first()[0]
 
 
-def ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary of the first ledger file (code-point order) for the default
-    debit account; fails when that file holds a malformed amount."""
+def ledger_summary(spark: SparkSession, tables_dir: str, *, file_name: str | None = None,
+                   account: str = DEFAULT_ACCOUNT) -> DataFrame:
+    """Summary of one ledger file (by default the first file name in
+    code-point order) for one debit account; fails when that file holds a
+    malformed amount."""
     lines = ledger_lines(spark, tables_dir)
-    return account_summary(lines, first_file_name(lines), DEFAULT_ACCOUNT)
+    return account_summary(lines, file_name or first_file_name(lines), account)
 
 
-def ledger_summary_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_summary_all_files(spark: SparkSession, tables_dir: str, *, account: str = DEFAULT_ACCOUNT) -> DataFrame:
     """Write the malformed entry lines of the latest deliveries to a
     quarantine table under the shared folder, and return the totals."""
     from recordflow.session import work_dir
@@ -481,7 +483,7 @@ def ledger_summary_all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = (latest_entries(lines, ("debitAccount",)).filter(F.col("value").isNull())
                   .select(*LINE_KEY, "debitAccount", "amount_text"))
     quarantine.write.parquet(f"{work_dir(spark, 'ledger_summary_all_files')}/quarantine")
-    return account_summary_all_files(lines, DEFAULT_ACCOUNT)
+    return account_summary_all_files(lines, account)
 
 
 def ledger_totals_all_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,8 +498,8 @@ def ledger_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trial_balance(ledger_lines(spark, tables_dir))
 
 
-def ledger_top_credit_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_credit_accounts(ledger_lines(spark, tables_dir))
+def ledger_top_credit_accounts(spark: SparkSession, tables_dir: str, *, k: int = 5) -> DataFrame:
+    return top_credit_accounts(ledger_lines(spark, tables_dir), k)
 
 
 def ledger_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,8 +530,8 @@ def ledger_amount_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amount_quarantine(ledger_lines(spark, tables_dir))
 
 
-def ledger_account_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_format_check(ledger_lines(spark, tables_dir))
+def ledger_account_format_check(spark: SparkSession, tables_dir: str, *, width: int = 8) -> DataFrame:
+    return account_format_check(ledger_lines(spark, tables_dir), width)
 
 
 def ledger_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,8 +542,8 @@ def ledger_trailer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trailer_check(ledger_lines(spark, tables_dir))
 
 
-def ledger_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_files(ledger_lines(spark, tables_dir))
+def ledger_late_files(spark: SparkSession, tables_dir: str, *, allowance_days: int = 7) -> DataFrame:
+    return late_files(ledger_lines(spark, tables_dir), allowance_days)
 
 
 def ledger_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -552,8 +554,8 @@ def ledger_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines(ledger_lines(spark, tables_dir))
 
 
-def ledger_sample_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_audit(ledger_lines(spark, tables_dir), rate=0.01, seed=42)
+def ledger_sample_audit(spark: SparkSession, tables_dir: str, *, rate: float = 0.01, seed: int = 42) -> DataFrame:
+    return sample_audit(ledger_lines(spark, tables_dir), rate=rate, seed=seed)
 
 
 def ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -227,23 +227,23 @@ def citation_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ITEMS_TABLE)
 
 
-def title_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_word_count(spark: SparkSession, tables_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """Run the yearly count as a job (counts table, report lines and stage
     counts under the shared folder) and return the counts."""
     from recordflow.session import work_dir
 
     out = work_dir(spark, "title_word_count")
-    title_word_count_job(citation_items(spark, tables_dir), out, DEFAULT_YEAR)
+    title_word_count_job(citation_items(spark, tables_dir), out, year)
     return spark.read.parquet(f"{out}/counts")
 
 
-def title_word_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_word_report_lines(spark: SparkSession, tables_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """Write the report lines of the default year to a text folder under
     the shared folder; return the lines."""
     from recordflow.session import work_dir
 
     out = work_dir(spark, "title_word_report")
-    title_word_count_job(citation_items(spark, tables_dir), out, DEFAULT_YEAR)
+    title_word_count_job(citation_items(spark, tables_dir), out, year)
     return report_lines(spark.read.parquet(f"{out}/counts"))
 
 
@@ -251,44 +251,46 @@ def title_word_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_word_counts_by_year(citation_items(spark, tables_dir))
 
 
-def top_title_words_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_words_by_year(citation_items(spark, tables_dir))
+def top_title_words_by_year(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
+    return top_words_by_year(citation_items(spark, tables_dir), k)
 
 
-def normalized_title_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalized_word_counts(citation_items(spark, tables_dir), DEFAULT_YEAR)
+def normalized_title_word_count(spark: SparkSession, tables_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
+    return normalized_word_counts(citation_items(spark, tables_dir), year)
 
 
 def title_word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_document_frequency(citation_items(spark, tables_dir))
 
 
-def title_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bigram_counts(citation_items(spark, tables_dir), DEFAULT_YEAR)
+def title_bigram_counts(spark: SparkSession, tables_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
+    return bigram_counts(citation_items(spark, tables_dir), year)
 
 
-def emerging_title_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return emerging_words(citation_items(spark, tables_dir), DEFAULT_YEAR, 5)
+def emerging_title_words(spark: SparkSession, tables_dir: str, *, year: int = DEFAULT_YEAR,
+                         min_count: int = 5) -> DataFrame:
+    return emerging_words(citation_items(spark, tables_dir), year, min_count)
 
 
 def abstract_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return abstract_word_counts(citation_items(spark, tables_dir))
 
 
-def journal_top_title_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return journal_top_words(citation_items(spark, tables_dir))
+def journal_top_title_words(spark: SparkSession, tables_dir: str, *, k: int = 5) -> DataFrame:
+    return journal_top_words(citation_items(spark, tables_dir), k)
 
 
-def citation_tfidf_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tfidf_keywords(citation_items(spark, tables_dir))
+def citation_tfidf_keywords(spark: SparkSession, tables_dir: str, *, k: int = 3) -> DataFrame:
+    return tfidf_keywords(citation_items(spark, tables_dir), k)
 
 
 def approx_distinct_title_words_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_words_by_year(citation_items(spark, tables_dir))
 
 
-def approx_frequent_title_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frequent_words(citation_items(spark, tables_dir), DEFAULT_YEAR)
+def approx_frequent_title_words(spark: SparkSession, tables_dir: str, *, year: int = DEFAULT_YEAR,
+                                share: float = 0.001) -> DataFrame:
+    return frequent_words(citation_items(spark, tables_dir), year, share)
 
 
 def abstract_length_stats_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,3 +211,21 @@ def test_items_round_trip_through_json_lines(spark, scratch):
         f.write('{"citation_code": "x", "item": {"title": \n')
     with pytest.raises(Exception):
         read_items(spark, f"{scratch}/json", fmt="json").collect()
+
+
+def test_job_parameters(spark):
+    from recordflow.plans import citations as citation_jobs
+    from recordflow.plans import words as word_jobs
+    from tests.conftest import data_root
+
+    tables = f"{data_root()}/sf0.01"
+    y2021 = {(r.word, r.n) for r in word_jobs.title_word_count(spark, tables, year=2021).collect()}
+    items = spark.read.parquet(f"{tables}/citation_items.parquet")
+    assert y2021 == {(r.word, r.n) for r in title_word_counts(items, 2021).collect()}
+    stages = {r.stage: r.n for r in citation_jobs.citation_stage_counts(spark, tables, year=1900).collect()}
+    assert stages["items_of_year"] == 0 and stages["tokens"] == 0
+    lines = spark.read.parquet(f"{tables}/ledger_file_lines.parquet")
+    name = sorted({r.file_name for r in lines.select("file_name").distinct().collect()})[1]
+    one = ledger.ledger_summary(spark, tables, file_name=name, account="21611017").collect()
+    assert {r.debitAccount for r in one} <= {"21611017"}
+    assert ledger.ledger_top_credit_accounts(spark, tables, k=1).agg(F.max("rank")).first()[0] == 1
