@@ -171,12 +171,12 @@ def citation_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.result()
 
 
-def title_word_count_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_word_count_stream_job(spark: SparkSession, tables_dir: str, *, year: int = 2020) -> DataFrame:
     from recordflow.session import work_dir
 
     out = work_dir(spark, "title_word_count_stream")
     counts = title_word_count_stream(spark, tables_dir, "citation_items.parquet", f"{out}/tables",
-                                     f"{out}/checkpoint", year=2020)
+                                     f"{out}/checkpoint", year=year)
     table = counts.read()
     if table is None:
         return spark.createDataFrame([], "word string, n bigint")
