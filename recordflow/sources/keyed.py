@@ -50,14 +50,17 @@ class KeyedTable:
         stored = self._stored()
         return None if stored is None else self._newest(stored)
 
-    def lookup(self, keys: DataFrame) -> DataFrame | None:
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
         """The current rows of the keys in ``keys`` (which holds the key
-        columns), or None when the table is empty.  Only the buckets the
-        keys fall in are read: their ids (at most ``buckets`` values) select
-        the bucket folders before the scan."""
+        columns), or None when the table is empty.  With ``before``, the
+        rows as they stood before that version was merged.  Only the buckets
+        the keys fall in are read: their ids (at most ``buckets`` values)
+        select the bucket folders before the scan."""
         stored = self._stored()
         if stored is None:
             return None
+        if before is not None:
+            stored = stored.filter(F.col(VERSION) < before)
         wanted = checkpointed(keys.select(*self.key).distinct().withColumn(BUCKET, self._bucket()))
         touched = [r[0] for r in wanted.select(BUCKET).distinct().collect()]
         in_buckets = stored.filter(F.col(BUCKET).isin(touched))

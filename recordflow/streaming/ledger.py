@@ -106,8 +106,11 @@ class IncrementalTotals:
 
     contributions: each file's totals per account pair from its latest
     delivery processed so far, plus one marker row per file; summary: the
-    account-pair totals, recomputed for the pairs a batch touches.  Every
-    merge uses the batch id as its version.
+    account-pair totals.  A batch changes the summary by a delta: the new
+    deliveries' contributions minus those of the deliveries they replace,
+    added to the totals as they stood before the batch.  Every lookup reads
+    the state before this batch's version, so a replayed batch computes the
+    same delta, and a batch's work grows with the batch, not the history.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
@@ -118,9 +121,10 @@ class IncrementalTotals:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         if lines.isEmpty():
             return
+        pair = ["debitAccount", "creditAccount"]
         newest = latest_deliveries(lines)
         deliveries = newest.select(*DELIVERY_KEY).distinct()
-        stored = self.contributions.lookup(deliveries)
+        stored = self.contributions.lookup(deliveries.select("file_name"), before=batch_id)
         if stored is not None:
             known = stored.groupBy("file_name").agg(F.max("arrived_at").alias("_known"))
             deliveries = (deliveries.join(known, "file_name", "left")
@@ -130,7 +134,7 @@ class IncrementalTotals:
         entries = parse_entries(newest.join(deliveries, DELIVERY_KEY, "left_semi"))
         self.quarantine.merge(_malformed(entries), batch_id)
         per_file = (entries.filter(F.col("value").isNotNull())
-                    .groupBy("file_name", "arrived_at", "debitAccount", "creditAccount")
+                    .groupBy("file_name", "arrived_at", *pair)
                     .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"),
                          F.count(F.lit(1)).alias("n_entries")))
         markers = deliveries.select(*DELIVERY_KEY, F.lit(None).cast("string").alias("debitAccount"),
@@ -138,20 +142,27 @@ class IncrementalTotals:
                                     F.lit(0).cast(TOTAL_TYPE).alias("total_value"),
                                     F.lit(0).cast("bigint").alias("n_entries"))
         new = checkpointed(per_file.unionByName(markers))
-        pairs = new.select("debitAccount", "creditAccount")
+        change = new.select(*pair, "total_value", "n_entries")
         if stored is not None:
             replaced = stored.join(deliveries.select("file_name"), "file_name", "left_semi")
-            pairs = pairs.unionByName(replaced.select("debitAccount", "creditAccount"))
-        pairs = checkpointed(pairs.filter(F.col("debitAccount").isNotNull()).distinct())
+            change = change.unionByName(replaced.select(*pair, (-F.col("total_value")).alias("total_value"),
+                                                        (-F.col("n_entries")).alias("n_entries")))
+        delta = checkpointed(change.filter(F.col("debitAccount").isNotNull())
+                             .groupBy(*pair)
+                             .agg(F.sum("total_value").alias("d_total"), F.sum("n_entries").alias("d_n")))
+        before = self.summary.lookup(delta.select(*pair), before=batch_id)
+        updated = delta
+        if before is not None:
+            updated = delta.join(before, pair, "left")
+        else:
+            updated = (delta.withColumn("total_value", F.lit(None).cast(TOTAL_TYPE))
+                       .withColumn("n_entries", F.lit(None).cast("bigint")))
+        summary = updated.select(
+            *pair,
+            (F.coalesce(F.col("total_value"), F.lit(0)) + F.col("d_total")).cast(TOTAL_TYPE).alias("total_value"),
+            (F.coalesce(F.col("n_entries"), F.lit(0)) + F.col("d_n")).cast("bigint").alias("n_entries"))
         self.contributions.merge(new, batch_id)
-        current = self.contributions.read().join(pairs, ["debitAccount", "creditAccount"], "left_semi")
-        recomputed = (current.groupBy("debitAccount", "creditAccount")
-                      .agg(F.sum("total_value").cast(TOTAL_TYPE).alias("total_value"),
-                           F.sum("n_entries").cast("bigint").alias("n_entries")))
-        emptied = (pairs.join(recomputed, ["debitAccount", "creditAccount"], "left_anti")
-                   .select("debitAccount", "creditAccount", F.lit(0).cast(TOTAL_TYPE).alias("total_value"),
-                           F.lit(0).cast("bigint").alias("n_entries")))
-        self.summary.merge(recomputed.unionByName(emptied), batch_id)
+        self.summary.merge(summary, batch_id)
 
     def result(self) -> DataFrame:
         table = self.summary.read()

@@ -151,3 +151,21 @@ def test_streams_over_an_empty_folder(spark, scratch):
     ingest = citation_streams.ingest_export_stream(spark, f"{scratch}/exports", "*.parquet", f"{scratch}/c",
                                                    f"{scratch}/cck")
     assert ingest.result().count() == 0
+
+
+def test_replayed_batches_apply_once(spark, scratch):
+    lines = spark.read.parquet(f"{tables_dir()}/ledger_file_lines.parquet")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first = lines.filter(F.col("file_name").isin(names[:4]))
+    rest = lines.filter(~F.col("file_name").isin(names[:4]))
+    tables = ledger_streams.IncrementalTotals(spark, f"{scratch}/t")
+    tables.apply(first, 0)
+    tables.apply(first, 0)
+    tables.apply(rest, 1)
+    tables.apply(rest, 1)
+    assert rows(tables.result()) == rows(ledger.totals_all_accounts(lines))
+    load = citation_streams.CitationLoad(spark, f"{scratch}/l")
+    records = spark.read.parquet(f"{tables_dir()}/citation_records.parquet")
+    load.apply(records, 0)
+    load.apply(records, 0)
+    assert rows(load.result()) == rows(citations.upsert_items(records, None))
