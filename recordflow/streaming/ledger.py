@@ -39,9 +39,10 @@ class DailyTotalsStream:
 
     first_deliveries: the first delivery of every file seen (by file_name);
     late_deliveries and malformed_entries: the side outputs;
-    contributions: the totals each batch adds, keyed by batch id, so a
-    replayed batch writes the same rows again and counts once.
-    Every merge uses the batch id as its version.
+    totals: per (business_date, debitAccount), the totals before the batch
+    (looked up as they stood before its version) plus what the batch adds,
+    so a replayed batch computes the same rows.  Every merge uses the
+    batch id as its version.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, allowance_days: int = 7):
@@ -50,8 +51,7 @@ class DailyTotalsStream:
         self.firsts = KeyedTable(spark, f"{table_dir}/first_deliveries", ["file_name"])
         self.late = KeyedTable(spark, f"{table_dir}/late_deliveries", DELIVERY_KEY)
         self.malformed = KeyedTable(spark, f"{table_dir}/malformed_entries", LINE_KEY)
-        self.contributions = KeyedTable(spark, f"{table_dir}/contributions",
-                                        ["batch_id", "business_date", "debitAccount"])
+        self.totals = KeyedTable(spark, f"{table_dir}/totals", ["business_date", "debitAccount"])
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         if lines.isEmpty():
@@ -68,24 +68,30 @@ class DailyTotalsStream:
         on_time = firsts.filter(~F.col("late")).select(*DELIVERY_KEY)
         entries = parse_entries(lines.join(on_time, DELIVERY_KEY, "left_semi"), ("debitAccount",))
         self.malformed.merge(_malformed(entries), batch_id)
-        totals = (entries.filter(F.col("value").isNotNull())
-                  .groupBy(file_business_date("file_name").alias("business_date"), "debitAccount")
-                  .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"),
-                       F.count(F.lit(1)).alias("n_entries"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        self.contributions.merge(totals, batch_id)
+        key = ["business_date", "debitAccount"]
+        added = checkpointed(entries.filter(F.col("value").isNotNull())
+                             .groupBy(file_business_date("file_name").alias("business_date"), "debitAccount")
+                             .agg(F.sum("value").alias("d_total"), F.count(F.lit(1)).alias("d_n")))
+        before = self.totals.lookup(added.select(*key), before=batch_id)
+        if before is None:
+            updated = (added.withColumn("total_value", F.lit(None).cast(TOTAL_TYPE))
+                       .withColumn("n_entries", F.lit(None).cast("bigint")))
+        else:
+            updated = added.join(before, key, "left")
+        self.totals.merge(updated.select(
+            *key,
+            (F.coalesce(F.col("total_value"), F.lit(0)) + F.col("d_total")).cast(TOTAL_TYPE).alias("total_value"),
+            (F.coalesce(F.col("n_entries"), F.lit(0)) + F.col("d_n")).cast("bigint").alias("n_entries")), batch_id)
         self.late.merge(firsts.filter(F.col("late")).select(*DELIVERY_KEY, "business_date"), batch_id)
         self.firsts.merge(firsts.select("file_name", "arrived_at", F.lit(batch_id).cast("bigint").alias("batch_id")),
                           batch_id)
 
     def result(self) -> DataFrame:
-        parts = self.contributions.read()
-        if parts is None:
+        totals = self.totals.read()
+        if totals is None:
             schema = "business_date date, debitAccount string, total_value decimal(38,0), n_entries bigint"
             return self.spark.createDataFrame([], schema)
-        return (parts.groupBy("business_date", "debitAccount")
-                .agg(F.sum("total_value").cast(TOTAL_TYPE).alias("total_value"),
-                     F.sum("n_entries").cast("bigint").alias("n_entries")))
+        return totals
 
 
 def daily_totals_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,

@@ -169,3 +169,16 @@ def test_replayed_batches_apply_once(spark, scratch):
     load.apply(records, 0)
     load.apply(records, 0)
     assert rows(load.result()) == rows(citations.upsert_items(records, None))
+
+
+def test_daily_totals_replay(spark, scratch):
+    lines = spark.read.parquet(f"{tables_dir()}/ledger_file_lines.parquet")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    once = ledger_streams.DailyTotalsStream(spark, f"{scratch}/once")
+    twice = ledger_streams.DailyTotalsStream(spark, f"{scratch}/twice")
+    for k, part in enumerate([names[:5], names[5:]]):
+        batch = lines.filter(F.col("file_name").isin(part))
+        once.apply(batch, k)
+        twice.apply(batch, k)
+        twice.apply(batch, k)
+    assert rows(twice.result()) == rows(once.result())
