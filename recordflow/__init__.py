@@ -6,12 +6,16 @@ fixed-width ledger files into exact account totals.  Every job is a chain of
 DataFrame transforms, so Catalyst plans the scans, filters and shuffles.
 
 Layout:
-    functions/  column expressions (number parsing, word splitting, fields)
-    sources/    table readers and writers, CSV record parsing
+    functions/  column expressions (number parsing, word splitting, fields,
+                CSV cells as Java regular expressions)
+    sources/    table readers and writers, CSV record parsing, append-only
+                keyed tables for incremental jobs
     operators/  reusable multi-step transforms (latest versions, components,
-                similarity join, top-k)
+                similarity join, blocked scans, exact selection, top-k)
     plans/      the jobs, one function per report or table
     streaming/  incremental and streaming forms of the load and count jobs
+
+No job runs Python inside Spark tasks.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
