@@ -71,3 +71,12 @@ def test_csv_parsing_stays_in_the_jvm(spark):
     accepted, quarantined = parse_exports(tables(spark, "citation_export_lines"))
     for df in (accepted, quarantined):
         assert not any(b in plan_of(df) for b in BANNED)
+
+
+def test_latest_versions_and_yearly_counts_shuffle_once(spark):
+    latest = citations.latest_records(tables(spark, "citation_records"))
+    assert exchanges(plan_of(latest)) == 1
+    by_year = words.title_word_counts_by_year(tables(spark, "citation_items"))
+    assert exchanges(plan_of(by_year)) == 1
+    for df in (latest, by_year):
+        assert not any(b in plan_of(df) for b in BANNED)
