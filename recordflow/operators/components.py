@@ -1,12 +1,13 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Minimum-label propagation with pointer jumping: every vertex starts with
-its own id as label; each round it takes the smallest label among itself
-and its neighbours, then the label of that label.  Labels only decrease and
-stay inside the component, so at the fixed point every vertex carries the
-smallest id of its component.  Each round is two joins and an aggregate;
-the labels are checkpointed to the session's checkpoint folder every round
-so the lineage stays short and a lost executor recomputes one round only.
+Every vertex starts with its own id as label.  Each round offers the label of
+a neighbour's label to the vertex and to the vertex's own label, so whole
+clusters join at once, and then replaces labels by their labels.  Labels only
+decrease and stay inside the component; when none changes, every vertex carries
+the smallest id of its component.  The number of rounds grows with the
+logarithm of the graph's size, for long chains too.
+
+The labels are checkpointed every round, so a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -14,12 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.session import shared_dir
+from recordflow.session import checkpointed
 
-MAX_ROUNDS = 200
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every vertex.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
@@ -27,28 +26,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     from ``vertices`` are added).  Returns (id, component, size): component
     is the smallest id of the component, size its number of vertices.
     """
-    spark = vertices.sparkSession
-    shared_dir(spark)
     links = edges.filter(F.col("src") != F.col("dst"))
-    both = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .distinct()).checkpoint()
-    ids = (vertices.select("id").unionByName(both.select(F.col("a").alias("id"))).distinct())
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("lb")), "b")
-                         .groupBy("a").agg(F.min("lb").alias("m")))
-        step = (labels.join(neighbour_min.withColumnRenamed("a", "id"), "id", "left")
-                .select("id", "label", F.least("label", F.coalesce("m", "label")).alias("new")))
-        parent = step.select(F.col("id").alias("pid"), F.col("new").alias("pnew"))
-        jumped = (step.join(parent, step["new"] == parent["pid"], "left")
-                  .select("id", "label", F.least("new", F.coalesce("pnew", "new")).alias("new"))
-                  .checkpoint())
-        changed = jumped.filter(F.col("new") != F.col("label")).count()
-        labels = jumped.select("id", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    both = checkpointed(links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                        .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                        .distinct())
+    ids = vertices.select("id").unionByName(both.select(F.col("a").alias("id"))).distinct()
+    labels = checkpointed(ids.select("id", F.col("id").alias("label")))
+    changed = both.count()
+    while changed:
+        further = labels.select(F.col("id").alias("label"), F.col("label").alias("further"))
+        reached = labels.join(further, "label")
+        offers = (both.join(reached.select(F.col("id").alias("b"), F.col("further").alias("offer")), "b")
+                  .groupBy("a").agg(F.min("offer").alias("offer"))
+                  .join(labels.select(F.col("id").alias("a"), "label"), "a")
+                  .select(F.explode(F.array("a", "label")).alias("id"), "offer")
+                  .groupBy("id").agg(F.min("offer").alias("offer")))
+        after = checkpointed(
+            reached.join(offers, "id", "left")
+            .select("id", "label", F.least("label", "further", F.coalesce("offer", "label")).alias("new")))
+        changed = after.filter(F.col("new") != F.col("label")).count()
+        labels = after.select("id", F.col("new").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")

@@ -31,7 +31,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="recordflow-")
-        spark.conf.set(CHECKPOINT_SETTING, configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -23,8 +23,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="recordflow-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
