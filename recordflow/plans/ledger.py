@@ -101,13 +101,16 @@ def account_summary(lines: DataFrame, file_name: str, account: str = DEFAULT_ACC
     account.  A malformed amount on any entry line of the file, whatever its
     account, fails the job.
 
-    The check sits inside the row filter as one conditional, so the
-    optimizer cannot move the account test in front of it.
+    Delivery, amount and account are tested in this order by one conditional.
+    The optimizer may move a filter, but not parts of it, so a bad line of a
+    replaced delivery never fails the job.
     """
     one_file = lines.filter(F.col("file_name") == F.lit(file_name))
-    entries = latest_entries(one_file)
+    latest = latest_delivery_keys(one_file).withColumnRenamed("arrived_at", "latest_at")
+    entries = parse_entries(one_file, ("debitAccount", "creditAccount")).join(latest, "file_name")
     checked = entries.filter(
-        F.when(F.col("value").isNull(),
+        F.when(F.col("arrived_at") != F.col("latest_at"), F.lit(False))
+        .when(F.col("value").isNull(),
                F.raise_error(F.concat(F.lit("malformed amount in "), F.col("file_name"),
                                       F.lit(" line "), F.col("line_no").cast("string"),
                                       F.lit(": '"), F.col("amount_text"), F.lit("'"))))

@@ -12,10 +12,11 @@ def read_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: St
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over the files of ``source_dir`` matching
     ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # As a pattern of the path, the name may stand for a file or for a folder of part files.
+    return reader.parquet(f"{source_dir}/{{{file_glob}}}")
 
 
 def run_batches(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
