@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = (1 << 20) - 1
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: A-Z in lower case; 0 for every other ASCII byte that is neither letter nor digit.
 WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)],
@@ -33,7 +33,7 @@ def mixed_bits(x: np.ndarray) -> np.ndarray:
 CODES = mixed_bits((np.arange(256, dtype=np.uint64) + np.uint64(1)) * BASE)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
     up, down = np.full(size, BASE), np.full(size, inverse)

@@ -21,9 +21,9 @@ from recordflow.llm.text_hashes import Block, Words, blocks, mixed_bits, stretch
 from recordflow.sources.tables import read_table
 
 #: Most documents of each label that the field is trained on.
-TRAINING_DOCUMENTS = 1500
+TRAINING_DOCUMENTS = 500
 #: Most chains with, and about as many without an offence that it is trained on.
-TRAINING_CHAINS = 6000
+TRAINING_CHAINS = 2500
 THRESHOLD = 0.3
 #: Words in one chain; a longer text is several chains.
 CHAIN = 64
@@ -151,16 +151,16 @@ def telling_features(features: np.ndarray, text: np.ndarray, toxic: np.ndarray)
 
 def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel:
     """Fit the field to labelled documents by gradient ascent (Adam)."""
-    data = pa.array(texts, pa.string())
-    whole = next(blocks(data, 1 << 62), Block(0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
-    found, flags = words(whole), np.array(toxic, bool)
+    flags = np.array(toxic, bool)
+    pieces = [(block.first, words(block)) for block in blocks(pa.array(texts, pa.string()))]
+    text = np.concatenate([np.zeros(0, np.int64), *[found.text + first for first, found in pieces]])
     empty = ToxicityModel(np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS), -9.0, np.zeros((2, 2)))
-    features = np.stack(word_features(found)) if len(found.hash) else np.zeros((1, 0), np.uint64)
-    if not len(found.hash) or not flags.any():
+    if not len(text) or not flags.any():
         return empty
-    telling = telling_features(features, found.text, flags)
-    label = np.isin(features[:-2], telling).any(0) & flags[found.text]
-    laid = chains(found.text)
+    features = np.concatenate([np.stack(word_features(found)) for _, found in pieces], axis=1)
+    telling = telling_features(features, text, flags)
+    label = np.isin(features[:-2], telling).any(0) & flags[text]
+    laid = chains(text)
     # Chains with an offence, and evenly spaced ones without.
     offends = (label[laid.place] & laid.real).any(1)
     others = np.flatnonzero(~offends)
