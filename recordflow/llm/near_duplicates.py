@@ -1,16 +1,19 @@
 """Near-duplicate documents by order MinHash and alignment.
 
-A text is the sequence of its five-word shingles, repeats numbered, so that
-every shingle is unique in its text.  A sketch takes the few smallest shingles
+A text is the sequence of its five-word shingles.  The second copy of a shingle
+counts as another one and further copies are left out, so that every shingle is
+unique in its text.  A sketch takes the few smallest shingles
 under one hash function and keeps them in text order: two texts share it the
 likelier, the more shingles they share in the same order.  Documents that share
 a sketch are candidates; an alignment of their shingle sequences, banded to the
 shift that similar texts can have, decides.
 
 Within a group of candidates everyone is first compared with the member of the
-smallest id.  That settles groups of copies with one comparison each.  Only
-members that don't belong to it are compared with the rest of the group, so no
-link between two clusters is missed and no group is expanded into all pairs.
+smallest id.  That settles groups of copies with one comparison each.  Members
+that it doesn't settle are compared further, so no link between two clusters is
+missed.  Those close to the first member are searched in blocks against all
+others close to it, which gives links and not pairs.  Those far from it can only
+be similar to others that are not similar to it.
 """
 
 from __future__ import annotations
@@ -29,16 +32,21 @@ from recordflow.session import checkpointed
 from recordflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Copies of a shingle in one text that count.  A line repeated a hundred times
+#: must not make two texts similar by itself.
+COPIES = 2
 SIMILARITY = 0.8
 #: Sketches of a text, and shingles in each.  Texts of similarity 0.8 share a
 #: sketch with probability 0.41, so fewer than AGREEING of 24 in one of 18,000 cases.
 SKETCHES, SKETCH_SHINGLES, AGREEING = 24, 4, 2
+#: Documents of a group, on each side, that are searched in one task.
+BLOCK = 4096
 SEEDS = mixed_bits(np.arange(1, SKETCHES + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 
 
 def numbered_shingles(texts: pa.Array):
     """Per text of the batch, the hashes of its shingles in text order; the
-    second, third, ... copy of a shingle gets a hash of its own."""
+    second copy of a shingle has a hash of its own, and further ones none."""
     for block in blocks(texts):
         found, n = words(block), len(block.offsets) - 1
         shingles, owner = window_hashes(found.hash, found.text, n, SHINGLE_WORDS)
@@ -49,6 +57,8 @@ def numbered_shingles(texts: pa.Array):
         copy = np.empty(len(order), np.uint64)
         copy[order] = places - np.maximum.accumulate(np.where(start, places, 0))
         labelled = mixed_bits(shingles + copy * BASE)
+        counted = copy < COPIES
+        labelled, owner = labelled[counted], owner[counted]
         yield from np.split(labelled, np.cumsum(np.bincount(owner, minlength=n))[:-1])
 
 
@@ -117,6 +127,56 @@ def _similar(a: Column, b: Column) -> Column:
     return F.arrow_udf(compare, "double")(a, b)
 
 
+def block_links(some: pa.Table, others: pa.Table, least: float) -> list[tuple[int, int]]:
+    """Links from documents to similar ones of other clusters, one for each
+    document and cluster.  Both tables have (id, near, sequence), the second
+    with names that start with ``other_``.
+
+    The shingles of the second table are sorted once; each document of the
+    first then counts what it shares with every other in one go."""
+    lists = [column.combine_chunks() for column in (some["sequence"], others["other_sequence"])]
+    (a, a_ends), (b, b_ends) = [(np.asarray(x.flatten()), np.concatenate([[0], np.cumsum(x.value_lengths())])) for x in lists]
+    sizes = np.diff(b_ends)
+    order = np.argsort(b, kind="stable")
+    codes, owner = b[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    ids, near = np.asarray(others["other_id"]), np.asarray(others["other_near"])
+    links = []
+    for k, (own, cluster) in enumerate(zip(some["id"].to_pylist(), some["near"].to_pylist())):
+        mine = a[a_ends[k]:a_ends[k + 1]]
+        first, last = np.searchsorted(codes, mine), np.searchsorted(codes, mine, "right")
+        count = last - first
+        places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owner[places], minlength=len(sizes))
+        likely = np.flatnonzero((shared >= least * (len(mine) + sizes - shared)) & (near != cluster))
+        met = set()
+        for other in likely[np.argsort(-shared[likely], kind="stable")].tolist():
+            if near[other] not in met and aligned_similarity(mine, b[b_ends[other]:b_ends[other + 1]], least) >= least:
+                met.add(near[other])
+                links.append((own, int(ids[other])))
+    return links
+
+
+def _searched_groups(members: DataFrame, similarity: float) -> DataFrame:
+    """Links between clusters within groups.  ``members`` has (first, id,
+    near, loose, sequence); loose members are searched against all."""
+    counts = (members.groupBy("first").agg(F.count(F.lit(1)).alias("all"), F.count_if("loose").alias("some"))
+              .filter("some > 0"))
+    pieces = lambda of: F.ceil(F.col(of) / BLOCK).cast("int")
+    part = lambda of: F.pmod(F.xxhash64("id"), pieces(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), pieces(of) - 1))
+    sized = members.join(counts, "first")
+    some = sized.filter("loose").select("first", "id", "near", "sequence", part("some").alias("left"), every("all").alias("right"))
+    others = sized.select(*[F.col(c).alias(f"other_{c}") for c in ("first", "id", "near", "sequence")],
+                          part("all").alias("other_right"), every("some").alias("other_left"))
+
+    def search(some: pa.Table, others: pa.Table) -> pa.Table:
+        links = block_links(some, others, similarity) if some.num_rows and others.num_rows else []
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    keys = ["first", "left", "right"]
+    return some.groupBy(*keys).cogroup(others.groupBy(*[f"other_{k}" for k in keys])).applyInArrow(search, "a bigint, b bigint")
+
+
 def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """Class of every document: (id, class), the class being the smallest id
@@ -142,34 +202,49 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     sequences = checkpointed(
         source.join(involved, "id").dropDuplicates(["id"]).select("id", _sequence(F.col("text")).alias("sequence")))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The (a, b) whose sketches agree and whose texts are similar."""
+    # By the triangle inequality, texts similar to one document are this similar to each other.
+    close = 1 - 2 * (1 - similarity)
+
+    def compared(pairs: DataFrame, least: float) -> DataFrame:
+        """(a, b, similarity) of the pairs whose sketches agree, from ``least``."""
         of = lambda table, side: table.select(*[F.col(c).alias(side if c == "id" else f"{side}_{c}") for c in table.columns])
-        least, most = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
+        small, large = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
         agreeing = (pairs.distinct().join(of(distinct, "a"), "a").join(of(distinct, "b"), "b")
-                    .filter((least >= most * similarity)
+                    .filter((small >= large * least)
                             & (F.size(F.array_intersect("a_sketches", "b_sketches")) >= AGREEING)).select("a", "b"))
         return checkpointed(
             agreeing.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
             .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence")).alias("similarity"))
-            .filter(F.col("similarity") >= similarity).select("a", "b"))
+            .filter(F.col("similarity") >= least))
 
-    to_first = verified(members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    to_first = compared(members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")), close)
+    similar = to_first.filter(F.col("similarity") >= similarity).select("a", "b")
     # Two steps towards the smallest similar id tell most clusters apart.
-    once = to_first.groupBy("b").agg(F.min("a").alias("a"))
+    once = similar.groupBy("b").agg(F.min("a").alias("a"))
     twice = once.join(once.select(F.col("b").alias("a"), F.col("a").alias("further")), "a", "left")
     near = checkpointed(twice.select(F.col("b").alias("id"), F.coalesce("further", "a").alias("near")))
-    placed = members.join(near, "id", "left").withColumn("near", F.coalesce("near", "id"))
     firsts = near.select(F.col("id").alias("first"), F.col("near").alias("first_near"))
-    placed = checkpointed(placed.join(firsts, "first", "left")
-                          .withColumn("first_near", F.coalesce("first_near", "first")))
-    loose = placed.filter(F.col("near") != F.col("first_near")).select(
+
+    def clustered(table: DataFrame) -> DataFrame:
+        """With the cluster of each member, and whether it is not the first's."""
+        return (table.join(near, "id", "left").join(firsts, "first", "left")
+                .withColumn("near", F.coalesce("near", "id"))
+                .withColumn("loose", F.col("near") != F.coalesce("first_near", "first")).drop("first_near"))
+
+    around = clustered(to_first.select(F.col("a").alias("first"), F.col("b").alias("id")))
+    within = _searched_groups(around.join(sequences, "id"), similarity)
+
+    known = to_first.select(F.col("a").alias("first"), F.col("b").alias("id"), F.lit(True).alias("is_close"))
+    loose = checkpointed(clustered(members).filter("loose").join(known, ["first", "id"], "left"))
+    far = loose.filter("is_close is null").select(
         "sketch", F.col("id").alias("a"), F.col("near").alias("a_near"), F.col("shingles").alias("a_size"))
-    across = (loose.join(placed.select("sketch", "id", "near", "first", "shingles"), "sketch")
-              .filter((F.col("a_near") != F.col("near")) & (F.col("id") != F.col("first"))
+    across = (far.join(loose.select("sketch", "id", "near", "shingles"), "sketch")
+              .filter((F.col("a_near") != F.col("near"))
                       & (F.least("a_size", "shingles") >= F.greatest("a_size", "shingles") * similarity))
               .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")))
-    links = to_first.unionByName(verified(across)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = (similar.unionByName(within).unionByName(compared(across, similarity).select("a", "b"))
+             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    links = checkpointed(links)
     linked = connected_components(links.select(F.col("src").alias("id")), links).select(
         F.col("id").alias("copy_of"), "component")
     return (sketched.select("id", "digest").join(copies, "digest").join(linked, "copy_of", "left")
