@@ -23,18 +23,18 @@ from recordflow.sources.tables import read_table
 #: Most documents of each label that the field is trained on.
 TRAINING_DOCUMENTS = 500
 #: Most chains with, and about as many without an offence that it is trained on.
-TRAINING_CHAINS = 2500
+TRAINING_CHAINS = 3500
 THRESHOLD = 0.3
 #: Words in one chain; a longer text is several chains.
 CHAIN = 64
-BEGINNINGS = (3, 4, 5, 6)
+BEGINNINGS = (4, 5, 6)
 SLOT_BITS = 20
 #: Probability from which a word counts as evidence, and as part of a span.
 EVIDENCE, OFFENSIVE = 0.25, 0.5
 
 
 def word_features(found: Words) -> list[np.ndarray]:
-    """Per word, hashes of its features: the word, its beginnings of 3 to 6
+    """Per word, hashes of its features: the word, its beginnings of 4 to 6
     bytes, and the words before and after it."""
     own = found.hash
     features = [own]
@@ -187,7 +187,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
         likely, expected = marginals(evidence[laid.place], real, steps)
         missing = np.zeros(len(label))
         missing[laid.place[real]] = (truth - likely)[real]
-        pull = np.bincount(index.ravel(), np.tile(missing, len(index)), len(names)) * often - 0.2 * weights
+        pull = np.bincount(index.ravel(), np.tile(missing, len(index)), len(names)) * often - 0.5 * weights
         for k, slope in enumerate([pull, np.array([missing.sum()]), pairs - expected - 0.05 * steps]):
             momentum[k] = 0.9 * momentum[k] + 0.1 * slope
             spread[k] = 0.99 * spread[k] + 0.01 * slope ** 2
