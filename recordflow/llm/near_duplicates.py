@@ -11,9 +11,9 @@ shift that similar texts can have, decides.
 Within a group of candidates everyone is first compared with the member of the
 smallest id.  That settles groups of copies with one comparison each.  Members
 that it doesn't settle are compared further, so no link between two clusters is
-missed.  Those close to the first member are searched in blocks against all
-others close to it, which gives links and not pairs.  Those far from it can only
-be similar to others that are not similar to it.
+missed.  They are searched in blocks, which gives links and not pairs: those close
+to the first member against all others close to it, and those far from it, which
+can only be similar to others that are not similar to it, against these.
 """
 
 from __future__ import annotations
@@ -158,7 +158,8 @@ def block_links(some: pa.Table, others: pa.Table, least: float) -> list[tuple[in
 
 def _searched_groups(members: DataFrame, similarity: float) -> DataFrame:
     """Links between clusters within groups.  ``members`` has (first, id,
-    near, loose, sequence); loose members are searched against all."""
+    near, loose, sequence), ``first`` naming the group; loose members are
+    searched against all."""
     counts = (members.groupBy("first").agg(F.count(F.lit(1)).alias("all"), F.count_if("loose").alias("some"))
               .filter("some > 0"))
     pieces = lambda of: F.ceil(F.col(of) / BLOCK).cast("int")
@@ -205,19 +206,18 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     # By the triangle inequality, texts similar to one document are this similar to each other.
     close = 1 - 2 * (1 - similarity)
 
-    def compared(pairs: DataFrame, least: float) -> DataFrame:
-        """(a, b, similarity) of the pairs whose sketches agree, from ``least``."""
-        of = lambda table, side: table.select(*[F.col(c).alias(side if c == "id" else f"{side}_{c}") for c in table.columns])
-        small, large = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
-        agreeing = (pairs.distinct().join(of(distinct, "a"), "a").join(of(distinct, "b"), "b")
-                    .filter((small >= large * least)
-                            & (F.size(F.array_intersect("a_sketches", "b_sketches")) >= AGREEING)).select("a", "b"))
-        return checkpointed(
-            agreeing.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
-            .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence")).alias("similarity"))
-            .filter(F.col("similarity") >= least))
-
-    to_first = compared(members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")), close)
+    def of(table: DataFrame, side: str) -> DataFrame:
+        return table.select(*[F.col(c).alias(side if c == "id" else f"{side}_{c}") for c in table.columns])
+
+    pairs = members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    small, large = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
+    agreeing = (pairs.join(of(distinct, "a"), "a").join(of(distinct, "b"), "b")
+                .filter((small >= large * close)
+                        & (F.size(F.array_intersect("a_sketches", "b_sketches")) >= AGREEING)).select("a", "b"))
+    to_first = checkpointed(
+        agreeing.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
+        .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence")).alias("similarity"))
+        .filter(F.col("similarity") >= close))
     similar = to_first.filter(F.col("similarity") >= similarity).select("a", "b")
     # Two steps towards the smallest similar id tell most clusters apart.
     once = similar.groupBy("b").agg(F.min("a").alias("a"))
@@ -232,17 +232,12 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
                 .withColumn("loose", F.col("near") != F.coalesce("first_near", "first")).drop("first_near"))
 
     around = clustered(to_first.select(F.col("a").alias("first"), F.col("b").alias("id")))
-    within = _searched_groups(around.join(sequences, "id"), similarity)
-
     known = to_first.select(F.col("a").alias("first"), F.col("b").alias("id"), F.lit(True).alias("is_close"))
-    loose = checkpointed(clustered(members).filter("loose").join(known, ["first", "id"], "left"))
-    far = loose.filter("is_close is null").select(
-        "sketch", F.col("id").alias("a"), F.col("near").alias("a_near"), F.col("shingles").alias("a_size"))
-    across = (far.join(loose.select("sketch", "id", "near", "shingles"), "sketch")
-              .filter((F.col("a_near") != F.col("near"))
-                      & (F.least("a_size", "shingles") >= F.greatest("a_size", "shingles") * similarity))
-              .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")))
-    links = (similar.unionByName(within).unionByName(compared(across, similarity).select("a", "b"))
+    beyond = (clustered(members).filter("loose").join(known, ["first", "id"], "left")
+              .select(F.col("sketch").alias("first"), "id", "near", F.col("is_close").isNull().alias("loose")))
+    # A sketch that happens to equal an id only joins two searches into one.
+    searched = checkpointed(around.unionByName(beyond))
+    links = (similar.unionByName(_searched_groups(searched.join(sequences, "id"), similarity))
              .select(F.col("a").alias("src"), F.col("b").alias("dst")))
     links = checkpointed(links)
     linked = connected_components(links.select(F.col("src").alias("id")), links).select(
