@@ -420,8 +420,9 @@ def entry_table(lines: DataFrame) -> DataFrame:
 
 def write_entry_table(lines: DataFrame, out_dir: str, quarantine_dir: str) -> None:
     """Write the entry table partitioned by business date, and the entry
-    lines with malformed amounts to a quarantine table."""
-    (entry_table(lines).repartition("business_date")
+    lines with malformed amounts to a quarantine table.  Adaptive execution
+    splits a large date over several tasks and files."""
+    (entry_table(lines).hint("rebalance", "business_date")
      .write.partitionBy("business_date").parquet(out_dir))
     malformed_amounts(lines).write.parquet(quarantine_dir)
 

@@ -130,14 +130,14 @@ def title_word_count_stream(spark: SparkSession, source_dir: str, file_glob: str
                             max_files_per_trigger: int | None = None) -> KeyedTable:
     """Running title word counts of one year's items as item files land.
 
-    Items are deduplicated by key in the stream's state, so an item read
+    The year's items are deduplicated by key in the stream's state, so an item read
     again after a restart is counted once; the running counts live in the
     stateful aggregation, and each batch's changed counts replace the
     stored ones (the batch id is the version)."""
     counts = KeyedTable(spark, f"{table_dir}/counts", ["word"])
     items = read_stream(spark, source_dir, file_glob, ITEM_TABLE_SCHEMA, max_files_per_trigger)
-    words = (items.dropDuplicates(["citation_code"])
-             .filter(number_of("item", "publishedYear") == F.lit(str(year)))
+    words = (items.filter(number_of("item", "publishedYear") == F.lit(str(year)))
+             .dropDuplicates(["citation_code"])
              .select(F.explode(space_tokens(text_of("item", "title"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     def apply(batch: DataFrame, batch_id: int) -> None:
