@@ -3,8 +3,8 @@
 Runs of four words that occur in an item are seeds.  Documents are searched for
 them through a bit map of fixed size, so one pass over the corpus keeps only the
 passages around possible seeds; an equi-join then finds the items they belong
-to.  Only the rarer half of an item's seeds brings documents and items together:
-common phrases join everything to everything, and a copy holds rare ones too.
+to.  Every seed of an item counts: those that an edited copy keeps stand in the
+whole copies too, so they can be the item's most frequent ones.
 Smith-Waterman alignment scores each passage against the item, so edited and
 paraphrased copies count by how much of the item they still hold.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.columns import named, packed, unpacked
@@ -141,10 +141,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", t
         docs.select(named(key).alias("id"), named(text).alias("text")).filter(F.col("id").isNotNull())
         .select("id", F.explode(_passages(F.col("text"), _seed_map(seeds), around)).alias("p")).select("id", "p.*"))
     hits = passages.select("id", "start", F.explode("seeds.seed").alias("seed")).distinct()
-    common = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("n"))
-    rare = seeds.join(common, "seed").withColumn("rank", rank).filter("rank <= 0.5").select("item", "seed")
-    pairs = hits.join(rare, "seed").select("id", "start", "item").distinct()
+    pairs = hits.join(seeds, "seed").select("id", "start", "item").distinct()
     scored = (pairs.join(passages.select("id", "start", "words").dropDuplicates(["id", "start"]), ["id", "start"])
               .join(test.select("item", "item_words"), "item")
               .select("id", "item", "start", _aligned(F.col("words"), F.col("item_words")).alias("score")))

@@ -160,6 +160,16 @@ def test_benchmark_leaks(spark, odd):
     assert decontamination.without_leaks(table.unionByName(odd), items).count() == odd.count()
 
 
+def test_edited_copy_of_an_item_beside_a_whole_one(spark):
+    # Made-up item: what the edited copy keeps of it is what occurs most often in the documents.
+    item = prose(72, 40).split()
+    edited = " ".join("zz" if i % 7 == 6 else word for i, word in enumerate(item))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    table = docs(spark, {60: f"{prose(60, 90)} {' '.join(item)}", 61: f"{prose(62, 90)} {edited}"})
+    found = {r.id: r.score for r in decontamination.benchmark_leaks(table, items).collect()}
+    assert found == {60: 1, 61: pytest.approx(0.8125)}
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     draw = random.Random(1)
     text = lambda i, bad: " ".join([*prose(i, 40).split(), *([f"grumf{draw.choice('aeiou')}{draw.choice('lmnrst')}"] * bad),
