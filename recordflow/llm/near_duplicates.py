@@ -13,7 +13,8 @@ smallest id.  That settles groups of copies with one comparison each.  Members
 that it doesn't settle are compared further, so no link between two clusters is
 missed.  They are searched in blocks, which gives links and not pairs: those close
 to the first member against all others close to it, and those far from it, which
-can only be similar to others that are not similar to it, against these.
+can only be similar to others that are not similar to it, against these, whatever
+clusters they are in.
 """
 
 from __future__ import annotations
@@ -117,11 +118,11 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return matched / (total - matched)
 
 
-def _similar(a: Column, b: Column) -> Column:
+def _similar(a: Column, b: Column, least: float) -> Column:
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         whole = [(np.asarray(x.values), np.asarray(x.offsets)) for x in (left, right)]
         (a, at), (b, bt) = whole
-        return pa.array([aligned_similarity(a[at[k]:at[k + 1]], b[bt[k]:bt[k + 1]]) for k in range(len(left))],
+        return pa.array([aligned_similarity(a[at[k]:at[k + 1]], b[bt[k]:bt[k + 1]], least) for k in range(len(left))],
                         pa.float64())
 
     return F.arrow_udf(compare, "double")(a, b)
@@ -216,7 +217,7 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
                         & (F.size(F.array_intersect("a_sketches", "b_sketches")) >= AGREEING)).select("a", "b"))
     to_first = checkpointed(
         agreeing.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
-        .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence")).alias("similarity"))
+        .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence"), close).alias("similarity"))
         .filter(F.col("similarity") >= close))
     similar = to_first.filter(F.col("similarity") >= similarity).select("a", "b")
     # Two steps towards the smallest similar id tell most clusters apart.
@@ -226,15 +227,16 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     firsts = near.select(F.col("id").alias("first"), F.col("near").alias("first_near"))
 
     def clustered(table: DataFrame) -> DataFrame:
-        """With the cluster of each member, and whether it is not the first's."""
-        return (table.join(near, "id", "left").join(firsts, "first", "left")
-                .withColumn("near", F.coalesce("near", "id"))
-                .withColumn("loose", F.col("near") != F.coalesce("first_near", "first")).drop("first_near"))
-
-    around = clustered(to_first.select(F.col("a").alias("first"), F.col("b").alias("id")))
-    known = to_first.select(F.col("a").alias("first"), F.col("b").alias("id"), F.lit(True).alias("is_close"))
-    beyond = (clustered(members).filter("loose").join(known, ["first", "id"], "left")
-              .select(F.col("sketch").alias("first"), "id", "near", F.col("is_close").isNull().alias("loose")))
+        """With the cluster of each member."""
+        return table.join(near, "id", "left").withColumn("near", F.coalesce("near", "id"))
+
+    to_first = to_first.select(F.col("a").alias("first"), F.col("b").alias("id"), "similarity")
+    around = (clustered(to_first).join(firsts, "first", "left")
+              .select("first", "id", "near", (F.col("near") != F.coalesce("first_near", "first")).alias("loose")))
+    # Far members can be similar to members of the first's cluster that are not similar to the first itself.
+    beyond = (clustered(members.filter("id != first")).join(to_first, ["first", "id"], "left")
+              .filter(F.col("similarity").isNull() | (F.col("similarity") < similarity))
+              .select(F.col("sketch").alias("first"), "id", "near", F.col("similarity").isNull().alias("loose")))
     # A sketch that happens to equal an id only joins two searches into one.
     searched = checkpointed(around.unionByName(beyond))
     links = (similar.unionByName(_searched_groups(searched.join(sequences, "id"), similarity))

@@ -143,6 +143,13 @@ def test_near_duplicates(spark, odd):
     assert sorted(k for k in kept if k is not None) == sorted(set(classes.values())) and None in kept
 
 
+def test_text_put_in_front_keeps_the_link(spark):
+    # Made-up texts: the second and third are 0.81 similar and share only sketches that the first has too.
+    words = prose(1019, 1304).split()
+    table = docs(spark, {1: " ".join(words[300:]), 2: " ".join(words[250:]), 3: " ".join(words)})
+    assert {r.id: r["class"] for r in near_duplicates.duplicate_classes(table).collect()} == {1: 1, 2: 1, 3: 1}
+
+
 def test_groups_are_searched_for_links_between_clusters():
     table = lambda rows, prefix: pa.table({f"{prefix}{name}": column for name, column in zip(("id", "near", "sequence"), zip(*rows))})
     rows = [(1, 1, list(range(100))), (2, 2, list(range(5, 105))), (3, 3, list(range(60, 160))), (4, 1, list(range(100)))]
