@@ -37,9 +37,10 @@ SHINGLE_WORDS = 5
 #: must not make two texts similar by itself.
 COPIES = 2
 SIMILARITY = 0.8
-#: Sketches of a text, and shingles in each.  Texts of similarity 0.8 share a
-#: sketch with probability 0.41, so fewer than AGREEING of 24 in one of 18,000 cases.
-SKETCHES, SKETCH_SHINGLES, AGREEING = 24, 4, 2
+#: Sketches of a text, and shingles in each.  Long texts of similarity 0.8 share a
+#: sketch with probability 0.41, so none of 24 in one of 300,000 cases; texts of
+#: four and five shingles with probability 0.2, so none in one of 200.
+SKETCHES, SKETCH_SHINGLES = 24, 4
 #: Documents of a group, on each side, that are searched in one task.
 BLOCK = 4096
 SEEDS = mixed_bits(np.arange(1, SKETCHES + 1, dtype=np.uint64) * BASE) | np.uint64(1)
@@ -212,11 +213,11 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
 
     pairs = members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     small, large = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
-    agreeing = (pairs.join(of(distinct, "a"), "a").join(of(distinct, "b"), "b")
-                .filter((small >= large * close)
-                        & (F.size(F.array_intersect("a_sketches", "b_sketches")) >= AGREEING)).select("a", "b"))
+    lengths = distinct.select("id", "shingles")
+    candidates = (pairs.join(of(lengths, "a"), "a").join(of(lengths, "b"), "b")
+                  .filter(small >= large * close).select("a", "b"))
     to_first = checkpointed(
-        agreeing.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
+        candidates.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
         .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence"), close).alias("similarity"))
         .filter(F.col("similarity") >= close))
     similar = to_first.filter(F.col("similarity") >= similarity).select("a", "b")

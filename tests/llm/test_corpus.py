@@ -150,6 +150,13 @@ def test_text_put_in_front_keeps_the_link(spark):
     assert {r.id: r["class"] for r in near_duplicates.duplicate_classes(table).collect()} == {1: 1, 2: 1, 3: 1}
 
 
+def test_one_common_sketch_is_enough(spark):
+    # Made-up texts of 0.8 similarity that share one sketch of 24.
+    words = prose(1007, 9).split()
+    table = docs(spark, {1: " ".join(words[:8]), 2: " ".join(words)})
+    assert {r.id: r["class"] for r in near_duplicates.duplicate_classes(table).collect()} == {1: 1, 2: 1}
+
+
 def test_groups_are_searched_for_links_between_clusters():
     table = lambda rows, prefix: pa.table({f"{prefix}{name}": column for name, column in zip(("id", "near", "sequence"), zip(*rows))})
     rows = [(1, 1, list(range(100))), (2, 2, list(range(5, 105))), (3, 3, list(range(60, 160))), (4, 1, list(range(100)))]
