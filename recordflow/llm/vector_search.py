@@ -109,6 +109,13 @@ class Best:
         score = np.concatenate([scores[q, d], self.scores[rows[touched]].ravel()])
         found = np.concatenate([ids[d], self.found[rows[touched]].ravel()])
         order = np.lexsort((found, -score, owner))
+        # Repeated rows take one place; empty places stay.
+        sorted_ids = found[order]
+        at = np.flatnonzero(sorted_ids[1:] == sorted_ids[:-1])
+        one, next_one = order[at], order[at + 1]
+        again = (owner[one] == owner[next_one]) & (score[one] == score[next_one]) & (score[one] > NONE)
+        if again.any():
+            order = np.delete(order, at[again] + 1)
         first = np.searchsorted(owner[order], touched)
         best = order[first[:, None] + np.arange(self.k)]
         self.scores[rows[touched]], self.found[rows[touched]] = score[best], found[best]

@@ -112,6 +112,14 @@ def test_search_by_brute_force(spark):
         assert [found[i, n + 1] for n in range(9)] == [(k, -score) for score, k in best]
 
 
+def test_repeated_vectors_count_once():
+    ids = np.array([1] * 12 + list(range(2, 10)))
+    points = np.stack([10.0 - ids, np.ones(len(ids))], axis=1)
+    best = vector_search.Best(np.array([0]), np.array([vector_search.NONE]), 5)
+    vector_search.dual_tree_search(np.array([[10.0, 1.0]]), best, points, ids)
+    assert best.found.tolist() == [[1, 2, 3, 4, 5]] and best.scores.tolist() == [[91, 81, 71, 61, 51]]
+
+
 def test_repeated_passages_by_brute_force(spark, odd):
     shared = prose(99, 60)
     texts = {100 + i: prose(100 + i, 10 * i) + shared[i:] + prose(200 + i, 30) for i in range(12)} | {
