@@ -64,8 +64,8 @@ def directions(points: np.ndarray, width: int) -> np.ndarray:
 def neighbour_graph(points: np.ndarray, links: int) -> np.ndarray:
     """Rows of the ``links`` nearest other points of each point."""
     found = []
-    for start in range(0, len(points), 1024):
-        near = points[start:start + 1024] @ points.T
+    for start in range(0, len(points), 256):
+        near = points[start:start + 256] @ points.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -2
         found.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
     return np.concatenate(found)
