@@ -8,8 +8,8 @@ DataFrame transforms, so Catalyst plans the scans, filters and shuffles.
 Layout:
     functions/  column expressions (number parsing, word splitting, fields,
                 CSV cells as Java regular expressions)
-    sources/    table readers and writers, CSV record parsing, append-only
-                keyed tables for incremental jobs
+    sources/    table readers and writers, raw text files, CSV record parsing,
+                tables that grow batch by batch for incremental jobs
     operators/  reusable multi-step transforms (latest versions, components,
                 similarity join, blocked scans, exact selection, top-k)
     plans/      the jobs, one function per report or table

@@ -9,11 +9,9 @@ from pyspark.sql import types as T
 
 from recordflow.functions.items import ITEM_TABLE_SCHEMA, number_of, text_of
 from recordflow.functions.text import space_tokens
-from recordflow.operators.versions import latest_versions
-from recordflow.plans.citations import RECORD_COLUMNS, latest_records, rows_to_items
+from recordflow.plans.citations import current_items, latest_records
+from recordflow.sources.batches import BATCH, BatchTable
 from recordflow.sources.csv_records import EXPORT_COLUMNS, parse_exports
-from recordflow.session import checkpointed
-from recordflow.sources.keyed import KeyedTable
 from recordflow.streaming.common import read_stream, run_batches
 
 EXPORT_LINE_SCHEMA = T.StructType([
@@ -38,32 +36,22 @@ class ExportIngest:
     """Tables of the streaming CSV ingest below ``table_dir``."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self.rows = KeyedTable(spark, f"{table_dir}/rows", ["file_name", "line_no"])
-        self.quarantine = KeyedTable(spark, f"{table_dir}/quarantine", ["file_name", "line_no"])
-        self.files = KeyedTable(spark, f"{table_dir}/files", ["file_name"])
+        at = "file_name string, line_no bigint"
+        columns = ", ".join(f"{name} string" for name, _ in EXPORT_COLUMNS)
+        self.rows = BatchTable(spark, f"{table_dir}/rows", f"{at}, {columns}")
+        self.quarantine = BatchTable(spark, f"{table_dir}/quarantine", f"{at}, reason string, text string")
+        self.files = BatchTable(spark, f"{table_dir}/files", "file_name string")
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Ingest the files of one micro-batch that no earlier batch took.
-        Files recorded by this same batch id count as new, so a replayed
-        batch redoes its own work."""
-        if lines.isEmpty():
-            return
-        files = lines.select("file_name").distinct()
-        done = self.files.lookup(files)
-        if done is not None:
-            files = files.join(done.filter(F.col("batch_id") < batch_id), "file_name", "left_anti")
-        new_lines = lines.join(files, "file_name", "left_semi")
+        """Ingest the files of one micro-batch that no earlier batch took."""
+        new_lines = lines.join(self.files.read(before=batch_id), "file_name", "left_anti")
         accepted, quarantined = parse_exports(new_lines)
-        self.rows.merge(accepted, batch_id)
-        self.quarantine.merge(quarantined, batch_id)
-        self.files.merge(files.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        self.rows.append(accepted, batch_id)
+        self.quarantine.append(quarantined, batch_id)
+        self.files.append(new_lines.select("file_name").distinct(), batch_id)
 
     def result(self) -> DataFrame:
-        rows = self.rows.read()
-        if rows is None:
-            columns = ", ".join(f"{name} string" for name, _ in EXPORT_COLUMNS)
-            return self.rows.spark.createDataFrame([], f"file_name string, line_no bigint, {columns}")
-        return rows
+        return self.rows.read().drop(BATCH)
 
 
 def ingest_export_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
@@ -80,36 +68,20 @@ def ingest_export_stream(spark: SparkSession, source_dir: str, file_glob: str, t
 
 
 class CitationLoad:
-    """Current record versions and the item table below ``table_dir``."""
+    """The versions of every record that led a batch, below ``table_dir``."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self.versions = KeyedTable(spark, f"{table_dir}/versions", ["accession_no"])
-        self.items = KeyedTable(spark, f"{table_dir}/items", ["citation_code"])
+        self.versions = BatchTable(spark, f"{table_dir}/versions", ", ".join(
+            f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch: a row replaces the stored version of its
-        accession number only if it is newer (see ``latest_versions``);
-        an accession whose current title is null keeps a tombstone item."""
-        if rows.isEmpty():
-            return
-        candidates = latest_records(rows)
-        prior = self.versions.lookup(candidates.select("accession_no"))
-        if prior is not None:
-            candidates = latest_versions(prior.unionByName(candidates), "accession_no", "ingested_at")
-        winners = checkpointed(candidates)
-        self.versions.merge(winners, batch_id)
-        items = rows_to_items(winners.filter(F.col("title").isNotNull()), RECORD_COLUMNS,
-                              key=F.col("accession_no"))
-        tombstones = winners.filter(F.col("title").isNull()).select(
-            F.col("accession_no").alias("citation_code"),
-            F.lit(None).cast(ITEM_TABLE_SCHEMA["item"].dataType).alias("item"))
-        self.items.merge(items.unionByName(tombstones), batch_id)
+        """Add the newest version of each record of one micro-batch."""
+        self.versions.append(latest_records(rows), batch_id)
 
     def result(self) -> DataFrame:
-        items = self.items.read()
-        if items is None:
-            return self.items.spark.createDataFrame([], ITEM_TABLE_SCHEMA)
-        return items.filter(F.col("item").isNotNull())
+        """The item table: one item per record whose newest version, of all
+        batches, has a title."""
+        return current_items(self.versions.read().drop(BATCH))[0]
 
 
 def load_citation_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
@@ -125,27 +97,33 @@ def load_citation_stream(spark: SparkSession, source_dir: str, file_glob: str, t
 # Running title word count
 
 
+class WordCounts:
+    """Word counts below ``table_dir`` as they stood after each batch that
+    changed them."""
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.counts = BatchTable(spark, f"{table_dir}/counts", "word string, n bigint")
+
+    def result(self) -> DataFrame:
+        return self.counts.read().groupBy("word").agg(F.max_by("n", BATCH).alias("n"))
+
+
 def title_word_count_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
                             checkpoint_dir: str, year: int = 2020,
-                            max_files_per_trigger: int | None = None) -> KeyedTable:
+                            max_files_per_trigger: int | None = None) -> WordCounts:
     """Running title word counts of one year's items as item files land.
 
-    The year's items are deduplicated by key in the stream's state, so an item read
-    again after a restart is counted once; the running counts live in the
-    stateful aggregation, and each batch's changed counts replace the
-    stored ones (the batch id is the version)."""
-    counts = KeyedTable(spark, f"{table_dir}/counts", ["word"])
+    The year's items are deduplicated by key in the stream's state, so an item
+    read again after a restart is counted once; the running counts live in the
+    stateful aggregation, and each batch stores those that it changed."""
+    tables = WordCounts(spark, table_dir)
     items = read_stream(spark, source_dir, file_glob, ITEM_TABLE_SCHEMA, max_files_per_trigger)
     words = (items.filter(number_of("item", "publishedYear") == F.lit(str(year)))
              .dropDuplicates(["citation_code"])
              .select(F.explode(space_tokens(text_of("item", "title"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            counts.merge(batch, batch_id)
-
-    run_batches(words, apply, checkpoint_dir, output_mode="update")
-    return counts
+    run_batches(words, tables.counts.append, checkpoint_dir, output_mode="update")
+    return tables
 
 
 # ---------------------------------------------------------------------------
@@ -175,9 +153,5 @@ def title_word_count_stream_job(spark: SparkSession, tables_dir: str, *, year: i
     from recordflow.session import work_dir
 
     out = work_dir(spark, "title_word_count_stream")
-    counts = title_word_count_stream(spark, tables_dir, "citation_items.parquet", f"{out}/tables",
-                                     f"{out}/checkpoint", year=year)
-    table = counts.read()
-    if table is None:
-        return spark.createDataFrame([], "word string, n bigint")
-    return table
+    return title_word_count_stream(spark, tables_dir, "citation_items.parquet", f"{out}/tables",
+                                   f"{out}/checkpoint", year=year).result()

@@ -1,20 +1,22 @@
 """Streaming and incremental ledger jobs.
 
-Both read ledger line files as they land.  A delivery (the lines sharing
-file_name and arrived_at) is expected to land whole within one batch.
+Both read ledger line files as they land and keep, for every delivery (the lines
+sharing file_name and arrived_at), its totals by account.  Which delivery of a
+file counts is decided when the totals are read, so a delivery may come in
+several batches, and in any order.  Each of its lines comes in one batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.functions.fixed_width import file_business_date
-from recordflow.operators.deliveries import DELIVERY_KEY, LINE_KEY, latest_deliveries
+from recordflow.operators.deliveries import DELIVERY_KEY, LINE_KEY
 from recordflow.plans.ledger import MICROS_PER_DAY, TOTAL_TYPE, parse_entries
-from recordflow.session import checkpointed
-from recordflow.sources.keyed import KeyedTable
+from recordflow.session import checkpointed, work_dir
+from recordflow.sources.batches import BatchTable
 from recordflow.streaming.common import read_stream, run_batches
 
 LINE_SCHEMA = T.StructType([
@@ -25,73 +27,78 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def _malformed(entries: DataFrame) -> DataFrame:
-    return (entries.filter(F.col("value").isNull())
-            .select(*LINE_KEY, "debitAccount", "amount_text"))
+class DeliveryTotals:
+    """Totals of every delivery by ``accounts``, below ``table_dir``.
 
+    deliveries: those seen, also without entries; contributions: their totals;
+    malformed: entry lines whose amount is not a whole number, of all
+    deliveries.
+    """
 
-# ---------------------------------------------------------------------------
-# Daily totals by business date, late deliveries set aside
+    accounts: list[str]
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        keys = "file_name string, arrived_at timestamp"
+        self.deliveries = BatchTable(spark, f"{table_dir}/deliveries", keys)
+        self.contributions = BatchTable(spark, f"{table_dir}/contributions", ", ".join(
+            [keys, *[f"{name} string" for name in self.accounts], f"total_value {TOTAL_TYPE}", "n_entries bigint"]))
+        self.malformed = BatchTable(spark, f"{table_dir}/malformed_entries",
+                                    f"{keys}, line_no bigint, debitAccount string, amount_text string")
 
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        """Add the lines of one batch; adding it again changes nothing."""
+        entries = checkpointed(parse_entries(lines, tuple(self.accounts)))
+        bad = F.col("value").isNull()
+        self.malformed.append(entries.filter(bad).select(*LINE_KEY, "debitAccount", "amount_text"), batch_id)
+        self.contributions.append(
+            entries.filter(~bad).groupBy(*DELIVERY_KEY, *self.accounts)
+            .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"), F.count(F.lit(1)).alias("n_entries")), batch_id)
+        self.deliveries.append(lines.select(*DELIVERY_KEY).distinct(), batch_id)
 
-class DailyTotalsStream:
-    """Tables of the streaming daily totals below ``table_dir``.
+    def totals_of(self, deliveries: DataFrame, *keys: str) -> DataFrame:
+        """Totals of the chosen deliveries by ``keys``."""
+        return (self.contributions.read().join(deliveries, DELIVERY_KEY).groupBy(*keys)
+                .agg(F.sum("total_value").cast(TOTAL_TYPE).alias("total_value"),
+                     F.sum("n_entries").cast("bigint").alias("n_entries")))
 
-    first_deliveries: the first delivery of every file seen (by file_name);
-    late_deliveries and malformed_entries: the side outputs;
-    totals: per (business_date, debitAccount), the totals before the batch
-    (looked up as they stood before its version) plus what the batch adds,
-    so a replayed batch computes the same rows.  Every merge uses the
-    batch id as its version.
-    """
+
+class DailyTotalsStream(DeliveryTotals):
+    """Totals by business date of each file's first delivery, unless it came
+    later than ``allowance_days`` after that date."""
+
+    accounts = ["debitAccount"]
 
     def __init__(self, spark: SparkSession, table_dir: str, allowance_days: int = 7):
-        self.spark = spark
+        super().__init__(spark, table_dir)
         self.allowance_days = allowance_days
-        self.firsts = KeyedTable(spark, f"{table_dir}/first_deliveries", ["file_name"])
-        self.late = KeyedTable(spark, f"{table_dir}/late_deliveries", DELIVERY_KEY)
-        self.malformed = KeyedTable(spark, f"{table_dir}/malformed_entries", LINE_KEY)
-        self.totals = KeyedTable(spark, f"{table_dir}/totals", ["business_date", "debitAccount"])
 
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        if lines.isEmpty():
-            return
-        firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        seen = self.firsts.lookup(firsts)
-        if seen is not None:
-            firsts = firsts.join(seen.filter(F.col("batch_id") < batch_id), "file_name", "left_anti")
-        firsts = checkpointed(
-            firsts.withColumn("business_date", file_business_date("file_name"))
-            .withColumn("late", (F.unix_micros("arrived_at")
-                                 - F.unix_date("business_date").cast("bigint") * MICROS_PER_DAY)
-                        > F.lit(self.allowance_days * MICROS_PER_DAY)))
-        on_time = firsts.filter(~F.col("late")).select(*DELIVERY_KEY)
-        entries = parse_entries(lines.join(on_time, DELIVERY_KEY, "left_semi"), ("debitAccount",))
-        self.malformed.merge(_malformed(entries), batch_id)
-        key = ["business_date", "debitAccount"]
-        added = checkpointed(entries.filter(F.col("value").isNotNull())
-                             .groupBy(file_business_date("file_name").alias("business_date"), "debitAccount")
-                             .agg(F.sum("value").alias("d_total"), F.count(F.lit(1)).alias("d_n")))
-        before = self.totals.lookup(added.select(*key), before=batch_id)
-        if before is None:
-            updated = (added.withColumn("total_value", F.lit(None).cast(TOTAL_TYPE))
-                       .withColumn("n_entries", F.lit(None).cast("bigint")))
-        else:
-            updated = added.join(before, key, "left")
-        self.totals.merge(updated.select(
-            *key,
-            (F.coalesce(F.col("total_value"), F.lit(0)) + F.col("d_total")).cast(TOTAL_TYPE).alias("total_value"),
-            (F.coalesce(F.col("n_entries"), F.lit(0)) + F.col("d_n")).cast("bigint").alias("n_entries")), batch_id)
-        self.late.merge(firsts.filter(F.col("late")).select(*DELIVERY_KEY, "business_date"), batch_id)
-        self.firsts.merge(firsts.select("file_name", "arrived_at", F.lit(batch_id).cast("bigint").alias("batch_id")),
-                          batch_id)
+    def dated_deliveries(self) -> DataFrame:
+        """Every delivery with its business date, whether it is its file's
+        first, and whether it is late."""
+        after = F.unix_micros("arrived_at") - F.unix_date("business_date").cast("bigint") * MICROS_PER_DAY
+        first = F.min("arrived_at").over(Window.partitionBy("file_name"))
+        return (self.deliveries.read().select(*DELIVERY_KEY).distinct()
+                .withColumn("business_date", file_business_date("file_name"))
+                .withColumn("first", F.col("arrived_at") == first)
+                .withColumn("late", F.coalesce(after > self.allowance_days * MICROS_PER_DAY, F.lit(False))))
+
+    def late_deliveries(self) -> DataFrame:
+        """The side output of deliveries, first or not, that came too late."""
+        return self.dated_deliveries().filter("late").select(*DELIVERY_KEY, "business_date")
+
+    def result(self) -> DataFrame:
+        counted = self.dated_deliveries().filter("first and not late").select(*DELIVERY_KEY, "business_date")
+        return self.totals_of(counted, "business_date", "debitAccount")
+
+
+class IncrementalTotals(DeliveryTotals):
+    """Totals by account pair of each file's latest delivery."""
+
+    accounts = ["debitAccount", "creditAccount"]
 
     def result(self) -> DataFrame:
-        totals = self.totals.read()
-        if totals is None:
-            schema = "business_date date, debitAccount string, total_value decimal(38,0), n_entries bigint"
-            return self.spark.createDataFrame([], schema)
-        return totals
+        latest = self.deliveries.read().groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+        return self.totals_of(latest, *self.accounts)
 
 
 def daily_totals_stream(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
@@ -103,81 +110,6 @@ def daily_totals_stream(spark: SparkSession, source_dir: str, file_glob: str, ta
     return tables
 
 
-# ---------------------------------------------------------------------------
-# Account-pair totals, a re-delivered file replacing its earlier delivery
-
-
-class IncrementalTotals:
-    """Tables of the incremental account-pair totals below ``table_dir``.
-
-    contributions: each file's totals per account pair from its latest
-    delivery processed so far, plus one marker row per file; summary: the
-    account-pair totals.  A batch changes the summary by a delta: the new
-    deliveries' contributions minus those of the deliveries they replace,
-    added to the totals as they stood before the batch.  Every lookup reads
-    the state before this batch's version, so a replayed batch computes the
-    same delta, and a batch's work grows with the batch, not the history.
-    """
-
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.contributions = KeyedTable(spark, f"{table_dir}/file_contributions", ["file_name"])
-        self.summary = KeyedTable(spark, f"{table_dir}/summary", ["debitAccount", "creditAccount"])
-        self.quarantine = KeyedTable(spark, f"{table_dir}/quarantine", LINE_KEY)
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        if lines.isEmpty():
-            return
-        pair = ["debitAccount", "creditAccount"]
-        newest = latest_deliveries(lines)
-        deliveries = newest.select(*DELIVERY_KEY).distinct()
-        stored = self.contributions.lookup(deliveries.select("file_name"), before=batch_id)
-        if stored is not None:
-            known = stored.groupBy("file_name").agg(F.max("arrived_at").alias("_known"))
-            deliveries = (deliveries.join(known, "file_name", "left")
-                          .filter(F.col("_known").isNull() | (F.col("arrived_at") >= F.col("_known")))
-                          .drop("_known"))
-        deliveries = checkpointed(deliveries)
-        entries = parse_entries(newest.join(deliveries, DELIVERY_KEY, "left_semi"))
-        self.quarantine.merge(_malformed(entries), batch_id)
-        per_file = (entries.filter(F.col("value").isNotNull())
-                    .groupBy("file_name", "arrived_at", *pair)
-                    .agg(F.sum("value").cast(TOTAL_TYPE).alias("total_value"),
-                         F.count(F.lit(1)).alias("n_entries")))
-        markers = deliveries.select(*DELIVERY_KEY, F.lit(None).cast("string").alias("debitAccount"),
-                                    F.lit(None).cast("string").alias("creditAccount"),
-                                    F.lit(0).cast(TOTAL_TYPE).alias("total_value"),
-                                    F.lit(0).cast("bigint").alias("n_entries"))
-        new = checkpointed(per_file.unionByName(markers))
-        change = new.select(*pair, "total_value", "n_entries")
-        if stored is not None:
-            replaced = stored.join(deliveries.select("file_name"), "file_name", "left_semi")
-            change = change.unionByName(replaced.select(*pair, (-F.col("total_value")).alias("total_value"),
-                                                        (-F.col("n_entries")).alias("n_entries")))
-        delta = checkpointed(change.filter(F.col("debitAccount").isNotNull())
-                             .groupBy(*pair)
-                             .agg(F.sum("total_value").alias("d_total"), F.sum("n_entries").alias("d_n")))
-        before = self.summary.lookup(delta.select(*pair), before=batch_id)
-        updated = delta
-        if before is not None:
-            updated = delta.join(before, pair, "left")
-        else:
-            updated = (delta.withColumn("total_value", F.lit(None).cast(TOTAL_TYPE))
-                       .withColumn("n_entries", F.lit(None).cast("bigint")))
-        summary = updated.select(
-            *pair,
-            (F.coalesce(F.col("total_value"), F.lit(0)) + F.col("d_total")).cast(TOTAL_TYPE).alias("total_value"),
-            (F.coalesce(F.col("n_entries"), F.lit(0)) + F.col("d_n")).cast("bigint").alias("n_entries"))
-        self.contributions.merge(new, batch_id)
-        self.summary.merge(summary, batch_id)
-
-    def result(self) -> DataFrame:
-        table = self.summary.read()
-        if table is None:
-            return self.contributions.spark.createDataFrame(
-                [], "debitAccount string, creditAccount string, total_value decimal(38,0), n_entries bigint")
-        return table.filter(F.col("n_entries") > 0)
-
-
 def incremental_totals(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
                        checkpoint_dir: str, max_files_per_trigger: int | None = None) -> IncrementalTotals:
     tables = IncrementalTotals(spark, table_dir)
@@ -192,18 +124,10 @@ def incremental_totals(spark: SparkSession, source_dir: str, file_glob: str, tab
 
 
 def ledger_stream_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordflow.session import work_dir
-
     out = work_dir(spark, "ledger_stream_daily_totals")
-    tables = daily_totals_stream(spark, tables_dir, "ledger_file_lines.parquet", f"{out}/tables",
-                                 f"{out}/checkpoint")
-    return tables.result()
+    return daily_totals_stream(spark, tables_dir, "ledger_file_lines.parquet", f"{out}/tables", f"{out}/checkpoint").result()
 
 
 def ledger_incremental_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordflow.session import work_dir
-
     out = work_dir(spark, "ledger_incremental_totals")
-    tables = incremental_totals(spark, tables_dir, "ledger_file_lines.parquet", f"{out}/tables",
-                                f"{out}/checkpoint")
-    return tables.result()
+    return incremental_totals(spark, tables_dir, "ledger_file_lines.parquet", f"{out}/tables", f"{out}/checkpoint").result()

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from recordflow.plans.ledger import account_summary
-from recordflow.streaming.citations import title_word_count_stream_job
+from recordflow.streaming.citations import citation_csv_stream_ingest, citation_stream_load, title_word_count_stream_job
+from recordflow.streaming.landings import citation_landing_stream
 from recordflow.streaming.ledger import ledger_incremental_totals, ledger_stream_daily_totals
 from tests.compare import rows_of
 from tests.conftest import data_root
@@ -17,12 +18,15 @@ from tests.conftest import data_root
     (title_word_count_stream_job, "citation_items"),
     (ledger_stream_daily_totals, "ledger_file_lines"),
     (ledger_incremental_totals, "ledger_file_lines"),
+    (citation_stream_load, "citation_records"),
+    (citation_csv_stream_ingest, "citation_export_lines"),
+    (citation_landing_stream, "citation_records"),
 ])
 def test_stream_reads_a_folder_like_a_file(spark, scratch, job, table):
     one_file = f"{data_root()}/sf0.001"
     rows = spark.read.parquet(f"{one_file}/{table}.parquet")
     # Files of whole deliveries, so that batches may hold any of them.
-    key = "file_name" if "file_name" in rows.columns else "citation_code"
+    key = next(name for name in ("file_name", "citation_code", "source_file") if name in rows.columns)
     rows.repartition(3, key).write.parquet(f"{scratch}/{table}.parquet")
     found = rows_of(job(spark, scratch))
     assert found and found == rows_of(job(spark, one_file))

@@ -62,7 +62,7 @@ def test_ledger_streams_across_restarts(spark, scratch):
                             .alias("business_date"), "debitAccount")
             .agg(F.sum("value").cast("decimal(38,0)").alias("total_value"), F.count("*").alias("n_entries")))
     assert rows(daily.result()) == rows(want)
-    assert rows(daily.late.read().select("file_name", "arrived_at")) == rows(firsts.join(late, ["file_name", "arrived_at"]))
+    assert rows(daily.late_deliveries().select("file_name", "arrived_at")) == rows(late)
     # Running once more over the same files changes nothing.
     again = ledger_streams.incremental_totals(spark, source, "*.parquet", f"{scratch}/inc", f"{scratch}/inc_ck")
     assert rows(again.result()) == rows(ledger.totals_all_accounts(lines))
@@ -113,7 +113,7 @@ def test_word_count_stream_counts_each_item_once(spark, scratch):
     land(items.filter(F.col("citation_code") < "4"), source, "third")
     counts = citation_streams.title_word_count_stream(spark, source, "*.parquet", f"{scratch}/wc",
                                                       f"{scratch}/wc_ck")
-    assert rows(counts.read()) == rows(words.title_word_counts(items, 2020))
+    assert rows(counts.result()) == rows(words.title_word_counts(items, 2020))
 
 
 def test_csv_stream_ingests_each_file_once(spark, scratch):
