@@ -1,8 +1,7 @@
 """Near-duplicate documents by order MinHash and alignment.
 
-A text is the sequence of its five-word shingles.  The second copy of a shingle
-counts as another one and further copies are left out, so that every shingle is
-unique in its text.  A sketch takes the few smallest shingles
+A text is the sequence of its five-word shingles.  Every copy of a shingle has
+its number and counts as another one, so that all are unique in their text.  A sketch takes the few smallest shingles
 under one hash function and keeps them in text order: two texts share it the
 likelier, the more shingles they share in the same order.  Documents that share
 a sketch are candidates; an alignment of their shingle sequences, banded to the
@@ -33,9 +32,6 @@ from recordflow.session import checkpointed
 from recordflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Copies of a shingle in one text that count.  A line repeated a hundred times
-#: must not make two texts similar by itself.
-COPIES = 2
 SIMILARITY = 0.8
 #: Sketches of a text, and shingles in each.  Long texts of similarity 0.8 share a
 #: sketch with probability 0.41, so none of 24 in one of 300,000 cases; texts of
@@ -47,8 +43,8 @@ SEEDS = mixed_bits(np.arange(1, SKETCHES + 1, dtype=np.uint64) * BASE) | np.uint
 
 
 def numbered_shingles(texts: pa.Array):
-    """Per text of the batch, the hashes of its shingles in text order; the
-    second copy of a shingle has a hash of its own, and further ones none."""
+    """Per text of the batch, the hashes of its shingles in text order; every
+    copy of a shingle has a hash of its own."""
     for block in blocks(texts):
         found, n = words(block), len(block.offsets) - 1
         shingles, owner = window_hashes(found.hash, found.text, n, SHINGLE_WORDS)
@@ -58,10 +54,7 @@ def numbered_shingles(texts: pa.Array):
         places = np.arange(len(order))
         copy = np.empty(len(order), np.uint64)
         copy[order] = places - np.maximum.accumulate(np.where(start, places, 0))
-        labelled = mixed_bits(shingles + copy * BASE)
-        counted = copy < COPIES
-        labelled, owner = labelled[counted], owner[counted]
-        yield from np.split(labelled, np.cumsum(np.bincount(owner, minlength=n))[:-1])
+        yield from np.split(mixed_bits(shingles + copy * BASE), np.cumsum(np.bincount(owner, minlength=n))[:-1])
 
 
 def order_sketches(shingles: np.ndarray) -> np.ndarray:
