@@ -1,10 +1,13 @@
 """Finding benchmark items inside training documents.
 
-Runs of four words that occur in an item are seeds.  Documents are searched for
-them through a bit map of fixed size, so one pass over the corpus keeps only the
-passages around possible seeds; an equi-join then finds the items they belong
-to.  Every seed of an item counts: those that an edited copy keeps stand in the
-whole copies too, so they can be the item's most frequent ones.
+Two words followed by two more are a seed, either right away or after one word
+that is left out.  So a copy keeps seeds of its item where words were changed, put
+in or taken out, even every third one.  Documents are searched for them through a
+bit map of fixed size, so one pass over the corpus keeps only the passages around
+possible seeds; an equi-join then finds the items they belong to.  A passage is
+compared with an item if they share a twentieth of the item's seeds.  A single
+phrase is less than that, so one that stands in many items and documents doesn't
+bring them all together; any copy above the limit has more.
 Smith-Waterman alignment scores each passage against the item, so edited and
 paraphrased copies count by how much of the item they still hold.
 """
@@ -17,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.columns import named, packed, unpacked
-from recordflow.llm.text_hashes import blocks, window_hashes, words
+from recordflow.llm.text_hashes import BASE, blocks, mixed_bits, words
 from recordflow.session import checkpointed
 from recordflow.sources.tables import read_table
 
 SEED_WORDS = 4
-#: Items with fewer words say too little to be recognized.
-LEAST_WORDS = 8
+#: Share of an item's seeds that a passage must hold to be compared with it.
+LEAST_SEEDS = 0.05
 #: Share of an item's best alignment score from which a document counts as a leak.
 LEAK = 0.4
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -31,19 +34,23 @@ MAP_BITS = 23
 #: Cells of the alignment table that are held at once.
 CELLS = 1 << 21
 
-SEED = pa.struct([("seed", pa.int64()), ("place", pa.int32())])
-PASSAGE = pa.struct([("start", pa.int64()), ("seeds", pa.list_(SEED)), ("words", pa.list_(pa.int32()))])
-PASSAGES_TYPE = "array<struct<start:bigint,seeds:array<struct<seed:bigint,place:int>>,words:array<int>>>"
+PASSAGE = pa.struct([("start", pa.int64()), ("seeds", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))])
+PASSAGES_TYPE = "array<struct<start:bigint,seeds:array<bigint>,words:array<int>>>"
 
 
 def _text_seeds(texts: pa.Array):
-    """Per text, its word codes and the hashes of its seeds."""
+    """Per text, its word codes, and the hashes and places of its seeds in text
+    order."""
     for block in blocks(texts):
         found, n = words(block), len(block.offsets) - 1
-        seeds, owner = window_hashes(found.hash, found.text, n, SEED_WORDS)
         codes = (found.hash >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        yield from zip(np.split(codes, np.cumsum(np.bincount(found.text, minlength=n))[:-1]),
-                       np.split(seeds.view(np.int64), np.cumsum(np.bincount(owner, minlength=n))[:-1]))
+        for own, hashes in zip(*(np.split(x, np.cumsum(np.bincount(found.text, minlength=n))[:-1]) for x in (codes, found.hash))):
+            pairs = mixed_bits(hashes[:-1] * BASE + hashes[1:])
+            # The same four words make the same seed, with or without a word between.
+            seeds = [mixed_bits(pairs[:-step] * BASE + pairs[step:]) for step in (2, 3)]
+            places = np.concatenate([np.arange(len(x)) for x in seeds])
+            order = np.argsort(places, kind="stable")
+            yield own, np.concatenate(seeds)[order].view(np.int64), places[order]
 
 
 def _passages(text: Column, bits: bytes | None = None, around: int = 0) -> Column:
@@ -53,17 +60,17 @@ def _passages(text: Column, bits: bytes | None = None, around: int = 0) -> Colum
     def find(texts: pa.Array) -> pa.Array:
         known = None if bits is None else np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
         rows = []
-        for codes, seeds in _text_seeds(texts):
+        for codes, seeds, places in _text_seeds(texts):
             if known is None:
-                hits, groups = np.arange(len(seeds)), [np.arange(len(seeds))] if len(seeds) else []
+                groups = [np.arange(len(seeds))] if len(seeds) else []
             else:
                 hits = np.flatnonzero(known[seeds & ((1 << MAP_BITS) - 1)])
-                groups = np.split(hits, np.flatnonzero(np.diff(hits) > 2 * around) + 1) if len(hits) else []
+                groups = np.split(hits, np.flatnonzero(np.diff(places[hits]) > 2 * around) + 1) if len(hits) else []
             row = []
             for group in groups:
-                start = max(0, int(group[0]) - around)
-                row.append({"start": start, "words": codes[start:int(group[-1]) + SEED_WORDS + around],
-                            "seeds": [{"seed": s, "place": p} for s, p in zip(seeds[group].tolist(), group.tolist())]})
+                start = max(0, int(places[group[0]]) - around)
+                row.append({"start": start, "words": codes[start:int(places[group[-1]]) + SEED_WORDS + 1 + around],
+                            "seeds": np.unique(seeds[group])})
             rows.append(row)
         return pa.array(rows, pa.list_(PASSAGE))
 
@@ -128,20 +135,21 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", t
     Returns (id, item, score, start): the score is the share of the item that
     the best alignment recovers, at least ``least``; start is the first word of
     the passage searched.  Rows with a null id, and null or empty texts, have no
-    leaks; items with a null id or fewer than eight words are ignored; repeated
+    leaks; items with a null id or fewer than four words are ignored; repeated
     rows are one document or item.
     """
     test = checkpointed(
         items.select(named(item_key).alias("item"), F.explode(_passages(named(item_text))).alias("p"))
         .select("item", "p.seeds", F.col("p.words").alias("item_words"))
-        .filter(F.col("item").isNotNull() & (F.size("item_words") >= LEAST_WORDS)).distinct())
-    seeds = test.select("item", F.explode("seeds.seed").alias("seed")).distinct()
+        .filter(F.col("item").isNotNull()).distinct())
+    seeds = test.select("item", (F.size("seeds") * LEAST_SEEDS).alias("least"), F.explode("seeds").alias("seed"))
     around = test.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = checkpointed(
         docs.select(named(key).alias("id"), named(text).alias("text")).filter(F.col("id").isNotNull())
         .select("id", F.explode(_passages(F.col("text"), _seed_map(seeds), around)).alias("p")).select("id", "p.*"))
-    hits = passages.select("id", "start", F.explode("seeds.seed").alias("seed")).distinct()
-    pairs = hits.join(seeds, "seed").select("id", "start", "item").distinct()
+    hits = passages.select("id", "start", F.explode("seeds").alias("seed"))
+    pairs = (hits.join(seeds, "seed").groupBy("id", "start", "item").agg(F.count_distinct("seed").alias("n"), F.max("least").alias("least"))
+             .filter(F.col("n") >= F.col("least")).select("id", "start", "item"))
     scored = (pairs.join(passages.select("id", "start", "words").dropDuplicates(["id", "start"]), ["id", "start"])
               .join(test.select("item", "item_words"), "item")
               .select("id", "item", "start", _aligned(F.col("words"), F.col("item_words")).alias("score")))

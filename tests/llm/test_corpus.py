@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -192,6 +193,60 @@ def test_edited_copy_of_an_item_beside_a_whole_one(spark):
     assert found == {60: 1, 61: pytest.approx(0.8125)}
 
 
+def changed(words: list[str], every: int, how: str) -> str:
+    """The words with each ``every``-th one replaced, left out or followed by another."""
+    last = {"replaced": lambda w: ["zz"], "left out": lambda w: [], "put in": lambda w: [w, "zz"]}[how]
+    return " ".join(x for i, w in enumerate(words, 1) for x in (last(w) if i % every == 0 else [w]))
+
+
+def test_recall_of_edited_items(spark):
+    # Made-up items, edited in every way that leaves a score above the limit.
+    edits = [(every, how) for every in (3, 4, 5, 7) for how in ("replaced", "left out", "put in")]
+    items, texts = {}, {}
+    for n, (every, how) in enumerate(edits * 2):
+        item = prose(3000 + n, 16 + 6 * (n % 5)).split()
+        items[n] = " ".join(item)
+        texts[n] = f"{prose(4000 + n, 50)} {changed(item, every, how)} {prose(5000 + n, 50)}"
+    table = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = {(r.id, r.item): r.score for r in decontamination.benchmark_leaks(docs(spark, texts), table).collect()}
+    for n, text in texts.items():
+        codes = {w: k for k, w in enumerate(set(f"{text} {items[n]}".split()))}
+        score = decontamination.alignment_scores(*[[np.array([codes[w] for w in x.split()])] for x in (text, items[n])])[0]
+        assert score < 0.4 or found.get((n, n)) == pytest.approx(score), (edits * 2)[n]
+    assert all(a == b for a, b in found)
+
+
+def test_a_common_phrase_makes_no_alignments(spark, monkeypatch):
+    phrase = "which of the following"
+    items = spark.createDataFrame([(n, f"{phrase} {prose(6000 + n, 40)}") for n in range(60)], "item_id bigint, text string")
+    table = docs(spark, {n: f"{prose(7000 + n, 40)} {phrase} {prose(8000 + n, 40)}" for n in range(60)})
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(passages, items):
+        compared.add(len(passages))
+        return np.zeros(len(passages))
+
+    monkeypatch.setattr(decontamination, "alignment_scores", counted)
+    assert decontamination.benchmark_leaks(table, items).collect() == [] and compared.value == 0
+
+
+def test_recall_of_near_copies_by_brute_force(spark):
+    # Made-up texts with changed words, and lines that repeat; similarity counts every repetition.
+    texts, line = {}, prose(9000, 12)
+    for n in range(40):
+        base = (prose(9100 + n, 60 + 5 * n) + f" {line}" * (n % 4)).split()
+        texts[2 * n] = " ".join(base)
+        texts[2 * n + 1] = " ".join("zz" if i % max(8, len(base) // (1 + n % 5)) == 7 else w for i, w in enumerate(base))
+    texts |= {100: f"{line} " * 3, 101: f"{line} " * 40}
+    bags = {k: Counter(zip(*[t.split()[i:] for i in range(5)])) for k, t in texts.items()}
+    similar = [(a, b) for a in texts for b in texts if a < b and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()]
+    classes = {r.id: r["class"] for r in near_duplicates.duplicate_classes(docs(spark, texts)).collect()}
+    assert len(similar) > 15 and sum(classes[a] == classes[b] for a, b in similar) >= 0.9 * len(similar)
+    assert classes[100] != classes[101]
+    linked = {frozenset(pair) for pair in similar}
+    assert all(classes[2 * n] != classes[2 * n + 1] for n in range(40) if {2 * n, 2 * n + 1} not in linked)
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     draw = random.Random(1)
     text = lambda i, bad: " ".join([*prose(i, 40).split(), *([f"grumf{draw.choice('aeiou')}{draw.choice('lmnrst')}"] * bad),
