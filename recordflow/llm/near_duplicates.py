@@ -204,13 +204,11 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     def of(table: DataFrame, side: str) -> DataFrame:
         return table.select(*[F.col(c).alias(side if c == "id" else f"{side}_{c}") for c in table.columns])
 
-    pairs = members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    small, large = F.least("a_shingles", "b_shingles"), F.greatest("a_shingles", "b_shingles")
-    lengths = distinct.select("id", "shingles")
-    candidates = (pairs.join(of(lengths, "a"), "a").join(of(lengths, "b"), "b")
-                  .filter(small >= large * close).select("a", "b"))
+    pairs = members.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"), "shingles").distinct()
+    size = F.size("a_sequence")
     to_first = checkpointed(
-        candidates.join(of(sequences, "a"), "a").join(of(sequences, "b"), "b")
+        pairs.join(of(sequences, "a"), "a")
+        .filter(F.least("shingles", size) >= F.greatest("shingles", size) * close).join(of(sequences, "b"), "b")
         .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence"), close).alias("similarity"))
         .filter(F.col("similarity") >= close))
     similar = to_first.filter(F.col("similarity") >= similarity).select("a", "b")
