@@ -123,8 +123,8 @@ def _similar(a: Column, b: Column, least: float) -> Column:
 
 
 def block_links(some: pa.Table, others: pa.Table, least: float) -> list[tuple[int, int]]:
-    """Links from documents to similar ones of other clusters, one for each
-    document and cluster.  Both tables have (id, near, sequence), the second
+    """Links from documents to similar ones of other clusters.  Clusters that a
+    link joins count as one from then on.  Both tables have (id, near, sequence), the second
     with names that start with ``other_``.
 
     The shingles of the second table are sorted once; each document of the
@@ -134,20 +134,21 @@ def block_links(some: pa.Table, others: pa.Table, least: float) -> list[tuple[in
     sizes = np.diff(b_ends)
     order = np.argsort(b, kind="stable")
     codes, owner = b[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    ids, near = np.asarray(others["other_id"]), np.asarray(others["other_near"])
+    ids, near, own_near = np.asarray(others["other_id"]), np.asarray(others["other_near"]).copy(), np.asarray(some["near"]).copy()
     links = []
-    for k, (own, cluster) in enumerate(zip(some["id"].to_pylist(), some["near"].to_pylist())):
+    for k, own in enumerate(some["id"].to_pylist()):
         mine = a[a_ends[k]:a_ends[k + 1]]
         first, last = np.searchsorted(codes, mine), np.searchsorted(codes, mine, "right")
         count = last - first
         places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         shared = np.bincount(owner[places], minlength=len(sizes))
-        likely = np.flatnonzero((shared >= least * (len(mine) + sizes - shared)) & (near != cluster))
-        met = set()
+        likely = np.flatnonzero((shared >= least * (len(mine) + sizes - shared)) & (near != own_near[k]))
         for other in likely[np.argsort(-shared[likely], kind="stable")].tolist():
-            if near[other] not in met and aligned_similarity(mine, b[b_ends[other]:b_ends[other + 1]], least) >= least:
-                met.add(near[other])
+            if near[other] != own_near[k] and aligned_similarity(mine, b[b_ends[other]:b_ends[other + 1]], least) >= least:
                 links.append((own, int(ids[other])))
+                joined = near[other]
+                near[near == joined] = own_near[k]
+                own_near[own_near == joined] = own_near[k]
     return links
 
 
@@ -212,10 +213,9 @@ def duplicate_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         .select("a", "b", _similar(F.col("a_sequence"), F.col("b_sequence"), close).alias("similarity"))
         .filter(F.col("similarity") >= close))
     similar = to_first.filter(F.col("similarity") >= similarity).select("a", "b")
-    # Two steps towards the smallest similar id tell most clusters apart.
-    once = similar.groupBy("b").agg(F.min("a").alias("a"))
-    twice = once.join(once.select(F.col("b").alias("a"), F.col("a").alias("further")), "a", "left")
-    near = checkpointed(twice.select(F.col("b").alias("id"), F.coalesce("further", "a").alias("near")))
+    # Members that these links connect need no further search among each other.
+    near = checkpointed(connected_components(similar.select(F.col("a").alias("id")), similar.select(
+        F.col("a").alias("src"), F.col("b").alias("dst"))).select("id", F.col("component").alias("near")))
     firsts = near.select(F.col("id").alias("first"), F.col("near").alias("first_near"))
 
     def clustered(table: DataFrame) -> DataFrame:
