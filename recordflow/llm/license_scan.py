@@ -9,6 +9,7 @@ dropped; notices that a policy names outright are always kept.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.columns import named, with_columns
+from recordflow.llm.licence_signatures import signatures
 from recordflow.sources.tables import read_table
 
 #: Notices that count wherever their words stand in a row: words, label.
@@ -79,17 +81,6 @@ WORDINGS = [
     ("{name} (?:license|licence)", 0.7),
 ]
 
-#: Notices without a licence's name: label, keyword, pattern, confidence.
-NOTICES = [
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy", 0.9),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose", 0.9),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 0.9),
-    ("gpl", "gnu", "gnu general public license as published by the free software foundation", 0.9),
-    ("proprietary", "reserved", "all rights reserved", 0.5),
-    ("proprietary", "confidential", "confidential and proprietary", 0.6),
-    ("public-domain", "domain", "(?:released|dedicated|placed) (?:in ?to|to) the public domain", 0.8),
-]
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -108,14 +99,17 @@ def _compiled(words: str) -> re.Pattern:
 
 
 def signature_rules(phrases: dict[str, str] = PHRASES) -> list[Rule]:
-    """All rules in order of priority: the ``phrases``, then every licence
-    name in every wording, surest wording first, then the unnamed notices."""
+    """All rules in order of priority: the ``phrases``, then the signatures of
+    notices, a longer one being surer, then every licence name in every wording,
+    surest wording first."""
     rules = [Rule(label, words.split()[-1], _compiled(re.escape(words).replace("\\ ", " ")), 1.0, True)
              for words, label in phrases.items()]
+    rules += [Rule(label, keyword, _compiled(words), round(1 - 0.7 ** len(words.split()), 2))
+              for label, keyword, words in signatures()]
     for wording, confidence in WORDINGS:
         rules += [Rule(label, keyword, _compiled(wording.format(name=f"(?:{name})")), confidence)
                   for label, keyword, names in FAMILIES for name in names]
-    return rules + [Rule(label, keyword, _compiled(words), confidence) for label, keyword, words, confidence in NOTICES]
+    return rules
 
 
 DETECTION = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
@@ -127,11 +121,31 @@ SCAN_TYPE = ("struct<n_words:bigint,detections:array<struct<label:string,start:b
 TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+class Cover:
+    """Detections so far that lie in no other one, by place: their starts and
+    their ends both rise."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether one of them contains the stretch."""
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.ends[before - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        if not self.holds(start, end):
+            first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+            self.starts[first:last], self.ends[first:last] = [start], [end]
+
+
 def scan_text(text: str | None, rules: list[Rule], keywords: frozenset[str]) -> dict:
     """Word count and detections of one text; places are word numbers."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(TO_WORDS).split()
     present = keywords.intersection(words)
     kept: list[tuple[int, int, Rule]] = []
+    cover = Cover()
     if present:
         line = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
         for rule in rules:
@@ -142,8 +156,9 @@ def scan_text(text: str | None, rules: list[Rule], keywords: frozenset[str]) ->
                 seen += line.count(" ", seen_at, match.start())
                 seen_at = match.start()
                 end = seen + match[1].count(" ") + 1
-                if rule.base or not any(s <= seen and end <= e for s, e, _ in kept):
+                if rule.base or not cover.holds(seen, end):
                     kept.append((seen, end, rule))
+                    cover.add(seen, end)
     kept.sort(key=lambda d: d[:2])
     return {"n_words": len(words), "detections": [
         {"label": r.label, "start": s, "end": e, "confidence": r.confidence, "base": r.base} for s, e, r in kept]}

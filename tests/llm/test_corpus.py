@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import (
-    chat_format, decontamination, license_scan, mixing, near_duplicates, repeated_passages, sharding, toxicity, url_filters,
-    vector_search)
+    chat_format, decontamination, licence_signatures, license_scan, mixing, near_duplicates, repeated_passages, sharding, toxicity,
+    url_filters, vector_search)
 
 SCHEMA = "doc_id bigint, text string, source string, shard int, size string, id string, slot int, row string"
 
@@ -98,6 +99,31 @@ def test_licences():
     assert {d["label"] for d in found["detections"]} == {"mit", "cc-by-nc", "gpl-3"}
     assert scan(None) == scan("") == {"n_words": 0, "detections": []}
     assert len(rules) > 200
+    notices = {
+        "Mozilla Public License, v. 2.0": "mpl-2", "GNU GENERAL PUBLIC LICENSE Version 3": "gpl-3", "Licensed under GPLv3": "gpl-3",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Eclipse Public License - v 2.0": "epl-2", "the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa", "CC BY-SA 4.0": "cc-by-sa",
+        "the license of a driver and the public domain of a lion": None}
+    for text, label in notices.items():
+        assert {d["label"] for d in scan(f"so {text} it")["detections"]} == ({label} if label else set()), text
+
+
+def test_licence_signatures_name_a_word_of_theirs():
+    for label, keyword, words in licence_signatures.signatures():
+        assert keyword in re.split(r"\W+", words), (label, words)
+
+
+def test_contained_detections_by_brute_force():
+    draw = random.Random(8)
+    for _ in range(200):
+        cover, kept = license_scan.Cover(), []
+        for _ in range(30):
+            start = draw.randrange(20)
+            end = start + draw.randint(1, 8)
+            assert cover.holds(start, end) == any(s <= start and end <= e for s, e in kept)
+            cover.add(start, end)
+            kept.append((start, end))
 
 
 def test_search_by_brute_force(spark):
