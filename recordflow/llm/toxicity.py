@@ -20,8 +20,9 @@ from recordflow.llm.columns import named, packed, unpacked, with_columns
 from recordflow.llm.text_hashes import Block, Words, blocks, mixed_bits, stretch_hashes, words
 from recordflow.sources.tables import read_table
 
-#: Most documents of each label that the field is trained on.
-TRAINING_DOCUMENTS = 500
+#: Per label, most documents that the field is trained on and most characters of each.
+#: Clean texts show which words are harmless, and any stretch of them does.
+TRAINING = {1: (500, 8000), 0: (3000, 2000)}
 #: Most chains with, and about as many without an offence that it is trained on.
 TRAINING_CHAINS = 3500
 THRESHOLD = 0.3
@@ -203,18 +204,24 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
     return ToxicityModel(tags, table, float(bias[0]) - np.log(step), steps)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Train on up to ``most`` documents of each label, chosen by a hash of
-    their ids.  ``labels`` has (doc_id, toxic); null labels are ignored."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: dict[int, tuple[int, int]] = TRAINING) -> ToxicityModel:
+    """Train on a bounded sample, chosen by a hash of the ids: ``training`` has
+    the most documents of each label and the most characters of each.  Of a longer
+    text, a stretch is taken whose place the hash sets.  ``labels`` has (doc_id,
+    toxic); null labels are ignored."""
     chosen: dict[int, int] = {}
-    for label in (0, 1):
+    for label, (most, _) in training.items():
         rows = (labels.filter(F.col("toxic") == label).select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect())
         chosen |= {row[0]: label for row in rows}
-    rows = (docs.select("doc_id", "text").filter(F.col("doc_id").isin(list(chosen)) & F.col("text").isNotNull())
-            .collect() if chosen else [])
-    rows.sort(key=lambda row: (row[0], row[1]))
-    return train([row[1] for row in rows], [chosen[row[0]] for row in rows])
+    texts: list[tuple[int, str]] = []
+    for label, (_, size) in training.items():
+        ids = [key for key, toxic in chosen.items() if toxic == label]
+        start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int") + 1
+        texts += (docs.filter(F.col("doc_id").isin(ids) & F.col("text").isNotNull())
+                  .select("doc_id", F.substring("text", start, F.lit(size))).collect() if ids else [])
+    texts.sort()
+    return train([text for _, text in texts], [chosen[key] for key, _ in texts])
 
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])

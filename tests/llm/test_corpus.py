@@ -4,6 +4,7 @@ All texts are made up for the tests."""
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -284,6 +285,36 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert all(r.text[s.start:s.end].startswith("grumf") for r in rows for s in r.toxic_spans)
 
 
+def test_marginals_by_enumeration():
+    draw = np.random.default_rng(2)
+    evidence, steps = draw.normal(0, 2, (6, 5)), draw.normal(0, 1, (2, 2))
+    lengths = [5, 4, 3, 2, 1, 5]
+    real = np.arange(5) < np.array(lengths)[:, None]
+    likely, pairs = toxicity.marginals(evidence, real, steps)
+    expected = np.zeros((2, 2))
+    for row, n in enumerate(lengths):
+        tags = list(itertools.product((0, 1), repeat=n))
+        weights = np.exp([sum(evidence[row, i] * t for i, t in enumerate(path)) + sum(steps[a, b] for a, b in zip(path, path[1:]))
+                          for path in tags])
+        weights /= weights.sum()
+        assert likely[row, :n] == pytest.approx(weights @ np.array(tags))
+        for path, weight in zip(tags, weights):
+            for a, b in zip(path, path[1:]):
+                expected[a, b] += weight
+    assert pairs == pytest.approx(expected)
+
+
+def test_toxicity_is_trained_on_bounded_stretches(spark):
+    # "grumf" is made up as the offensive word; it stands throughout the toxic texts.
+    text = lambda i: " ".join(w + " grumf" * (i % 2 and k % 9 == 0) for k, w in enumerate(prose(5000 + i, 100).split()))
+    table = docs(spark, {i: text(i) for i in range(200)} | {500: None, 501: ""})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(500, 1), (501, 0), (None, 1), (7, None), (900, 1)],
+                                   "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(table, labels, {1: (60, 300), 0: (80, 200)})
+    rows = toxicity.scored_toxicity(table, model).collect()
+    assert all((r.toxicity >= 0.3) == (r.doc_id < 200 and r.doc_id % 2 == 1) for r in rows)
+
+
 def test_empty_tables(spark):
     none = docs(spark, {9: "x"}).limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
