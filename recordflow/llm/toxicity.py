@@ -159,6 +159,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel
     if not len(text) or not flags.any():
         return empty
     features = np.concatenate([np.stack(word_features(found)) for _, found in pieces], axis=1)
+    del pieces  # larger than the features
     telling = telling_features(features, text, flags)
     label = np.isin(features[:-2], telling).any(0) & flags[text]
     laid = chains(text)
