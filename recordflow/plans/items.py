@@ -103,13 +103,16 @@ def json_lines(items: DataFrame) -> DataFrame:
 
 
 def journal_year_counts(items: DataFrame) -> DataFrame:
-    """Item counts per (journal, year), per journal and overall, from one
-    rollup."""
+    """Item counts per (journal, year), per journal and overall.  Without items,
+    the overall count is 0 and stands alone."""
     base = items.select(text_of("item", "journal").alias("journal"),
                         parse_int32(number_of("item", YEAR_ATTRIBUTE)).alias("year"))
-    rolled = base.rollup("journal", "year").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
-    level = (F.when(F.col("_g") == 0, "journal_year").when(F.col("_g") == 1, "journal").otherwise("all"))
-    return rolled.select(level.alias("level"), "journal", "year", "n")
+    journal, year = F.col("journal"), F.col("year")
+    counts = base.groupingSets([[journal, year], [journal]], journal, year).agg(
+        F.when(F.grouping("year") == 0, "journal_year").otherwise("journal").alias("level"), F.count(F.lit(1)).alias("n"))
+    overall = base.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("all").alias("level"), F.lit(None).cast("string").alias("journal"), F.lit(None).cast("int").alias("year"), "n")
+    return counts.select("level", "journal", "year", "n").unionByName(overall)
 
 
 def item_authors(items: DataFrame) -> DataFrame:

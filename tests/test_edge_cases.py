@@ -3,6 +3,8 @@ summary and the citation load, on small rows built here."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from recordflow.functions.fixed_width import java_trim
 from recordflow.functions.items import ITEM_TABLE_SCHEMA
 from recordflow.functions.numbers import canonical_int32
 from recordflow.functions.text import normalized_words, space_tokens
-from recordflow.plans import ledger
+from recordflow.plans import citations, items, ledger
 from recordflow.plans.citations import CSV_HEADERS, load_citations
 from recordflow.plans.words import title_word_count_job, title_word_counts
 from recordflow.sources.tables import read_csv, read_items
@@ -229,3 +231,12 @@ def test_job_parameters(spark):
     one = ledger.ledger_summary(spark, tables, file_name=name, account="21611017").collect()
     assert {r.debitAccount for r in one} <= {"21611017"}
     assert ledger.ledger_top_credit_accounts(spark, tables, k=1).agg(F.max("rank")).first()[0] == 1
+
+
+def test_reports_on_empty_tables(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    report = citations.quality_report(citations.citation_records(spark, folder).limit(0)).collect()
+    assert {r["column"] for r in report} == set(citations.CONTENT_COLUMNS)
+    assert all(value == 0 for r in report for value in r[1:])
+    counts = items.journal_year_counts(items.citation_items(spark, folder).limit(0)).collect()
+    assert [tuple(r) for r in counts] == [("all", None, None, 0)]
