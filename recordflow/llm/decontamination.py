@@ -159,9 +159,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", t
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, items, key=key, text=text).select("id").distinct()
-    rows = docs.select(packed(docs), named(key).alias("id"))
+    """The rows of documents that hold no benchmark item.
+
+    Rows with a null id are judged by their text; null and empty texts stay.
+    """
+    row_key = F.coalesce(named(key).cast("string"), F.md5(named(text)))
+    leaks = benchmark_leaks(docs.select(row_key.alias("id"), named(text).alias("text")), items, key="id").select("id").distinct()
+    rows = docs.select(packed(docs), row_key.alias("id"))
     return unpacked(rows.join(leaks, "id", "left_anti"), docs.columns)
 
 
