@@ -50,7 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents that are fit for training, with their shard and slot."""
+    """The documents that are fit for training, with their shard and slot.
+
+    Rows without an id are judged by their text in every stage but the search
+    for near copies, which leaves them in.  Repeated rows of an id are one
+    document.  Null and empty texts are neither toxic nor leaks; a mixture may
+    leave them out, as they hold no words.  Empty tables give no rows.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), f"corpus-{name}")
