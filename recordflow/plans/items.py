@@ -24,6 +24,8 @@ from recordflow.functions.items import (
 from recordflow.functions.numbers import parse_int32
 from recordflow.functions.text import author_names, tag_names
 from recordflow.operators.components import connected_components
+from recordflow.operators.influence import network_influence
+from recordflow.session import checkpointed
 from recordflow.sources.tables import read_items, read_table
 
 ITEMS_TABLE = "citation_items"
@@ -137,11 +139,18 @@ def coauthor_pairs(items: DataFrame) -> DataFrame:
 
     Pairs are formed within one item's own author list (at most a few dozen
     names), then counted like words."""
-    sorted_authors = item_authors(items).select(F.array_sort("authors").alias("a"))
-    pairs = sorted_authors.select(F.explode(F.flatten(F.transform(
-        F.col("a"), lambda x, i: F.transform(F.slice(F.col("a"), i + 2, F.greatest(F.size("a") - i - 1, F.lit(0))),
-                                             lambda y: F.struct(x.alias("author_a"), y.alias("author_b")))))).alias("p"))
-    return pairs.groupBy("p.author_a", "p.author_b").agg(F.count(F.lit(1)).alias("n_items"))
+    authors = item_authors(items).select(F.array_sort("authors").alias("authors"))
+    firsts = authors.select("authors", F.posexplode("authors").alias("place", "author_a"))
+    pairs = firsts.select("author_a", F.explode(F.slice("authors", F.col("place") + 2, F.size("authors"))).alias("author_b"))
+    return pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_items"))
+
+
+def author_influences(items: DataFrame) -> DataFrame:
+    """Influence of every author in the co-authorship network, in which links
+    weigh as many items as the two authors share: (author, influence)."""
+    authors = item_authors(items).select(F.explode("authors").alias("id")).distinct()
+    links = coauthor_pairs(items).toDF("a", "b", "weight")
+    return network_influence(checkpointed(authors), checkpointed(links)).withColumnRenamed("id", "author")
 
 
 def coauthor_groups(items: DataFrame) -> DataFrame:
@@ -229,3 +238,7 @@ def coauthor_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coauthor_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coauthor_groups(citation_items(spark, tables_dir))
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return author_influences(citation_items(spark, tables_dir))
