@@ -1,15 +1,18 @@
 """Exact top-k search by inner product with cover trees on both sides.
 
-A cover tree splits vectors into nodes, each with a centre and the radius that
-covers its members.  For a node of queries and a node of data the centres and
-radii bound every inner product between them; if even that lies below the worst
-k-th score of the query node, the pair is skipped whole.
-
-The top level of the tree, a few centres found in a bounded sample, deals the
-vectors into cells.  Every query first searches its own cell, which gives it a
-k-th score to beat, and then only the cells that can beat it.  Cells are worked
-on in blocks of bounded size, queries against data; within a block both sides
-get a tree of their own.
+A node of a cover tree is a vector and a radius, a power of two, within which all
+its members lie.  Its children are members more than half that radius apart, and
+every member lies within half the radius of one.  For a node of queries and a
+node of data the centres and radii bound every inner product between them; if even
+that lies below the worst k-th score of the query node, the pair is skipped whole.
+Members that are nearly all that far apart stay undivided: each would be a child of
+its own, and one matrix product compares them all.
+
+The top level of the tree, centres found in a bounded sample, deals the
+vectors into cells, the more, the more vectors there are.  Every query first
+searches its own cell, which gives it a k-th score to beat, and then only the cells
+that can beat it.  Cells are worked on in blocks of bounded size, queries against
+data; within a block both sides get a tree of their own.
 """
 
 from __future__ import annotations
@@ -27,11 +30,15 @@ from recordflow.llm.columns import named
 from recordflow.session import checkpointed
 from recordflow.sources.tables import read_table
 
-#: Vectors that the centres of the top level are chosen from, and their number.
-SAMPLE, CELLS = 4096, 64
+#: Vectors that the centres of the top level are chosen from, the most centres, and
+#: the vectors for each.
+SAMPLE, CELLS, CELL_ROWS = 4096, 512, 4096
 #: Most data vectors and queries, on average, that meet in one task.
 DATA_BLOCK, QUERY_BLOCK = 8192, 2048
-LEAF, CHILDREN = 64, 8
+#: Members that are not worth dividing, and the most children of a node.
+LEAF, CHILDREN = 64, 16
+#: Queries that are compared with an undivided node at once.
+ROWS = 256
 NONE = -(1 << 62)
 
 
@@ -67,7 +74,8 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 class Node(NamedTuple):
-    """Members of a subtree, by row, and the ball that covers them."""
+    """Members of a subtree, by row, the first being its centre, and how far the
+    others lie from it."""
 
     rows: np.ndarray
     centre: np.ndarray
@@ -77,18 +85,23 @@ class Node(NamedTuple):
 
 
 def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """Tree over the points.  The children of a node cover it with about half
-    its radius, or with CHILDREN balls if that would take more."""
+    """Tree over the points.  Levels at which a node would have itself as its
+    only child are left out."""
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
-    centre = own.mean(0)
-    radius = float(np.linalg.norm(own - centre, axis=1).max())
+    away = np.linalg.norm(own - own[0], axis=1)
+    radius = float(away.max())
     children = []
     if len(rows) > LEAF and radius > 0:
-        part = nearest(own, own[spread_centres(own, CHILDREN, radius / 2)])
-        pieces = [rows[part == p] for p in np.unique(part)]
-        children = [cover_tree(points, piece) for piece in pieces] if len(pieces) > 1 else []
-    return Node(rows, centre, float(np.linalg.norm(centre)), radius, children)
+        # The next power of two below the radius: half of the node's own level.
+        apart = 2.0 ** (np.ceil(np.log2(radius)) - 1)
+        chosen = spread_centres(own, CHILDREN + 1, apart)
+        if len(chosen) <= CHILDREN:
+            part = nearest(own, own[chosen])
+            part[chosen] = np.arange(len(chosen))
+            pieces = [np.flatnonzero(part == p) for p in range(len(chosen))]
+            children = [cover_tree(points, rows[np.concatenate([[c], piece[piece != c]])]) for c, piece in zip(chosen, pieces)]
+    return Node(rows, own[0], float(np.linalg.norm(own[0])), radius, children)
 
 
 class Best:
@@ -100,8 +113,16 @@ class Best:
         self.scores = np.full((len(ids), k), NONE, np.int64)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
-    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        q, d = np.nonzero((scores >= self.floor[rows][:, None]) & (self.ids[rows][:, None] != ids))
+    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, repeats: int = 1) -> None:
+        """Offer ``ids`` with their scores to the queries in ``rows``; no id stands
+        among them more than ``repeats`` times."""
+        scores = np.where(self.ids[rows][:, None] == ids, NONE, scores)
+        floor, deep = self.floor[rows], self.k * repeats
+        crowded = np.flatnonzero((scores >= floor[:, None]).sum(1) > deep)
+        if len(crowded):
+            # So many candidates hold k different ids, so lower ones can't be among the best.
+            floor[crowded] = np.maximum(floor[crowded], np.partition(scores[crowded], -deep, axis=1)[:, -deep])
+        q, d = np.nonzero((scores >= floor[:, None]) & (scores > NONE))
         if not len(q):
             return
         touched = np.unique(q)
@@ -129,6 +150,7 @@ def dual_tree_search(queries: np.ndarray, best: Best, points: np.ndarray, ids: n
     def bound(q: Node, d: Node) -> float:
         return float(q.centre @ d.centre) + q.length * d.radius + d.length * q.radius + q.radius * d.radius
 
+    repeats = int(np.unique(ids, return_counts=True)[1].max())
     roots = cover_tree(queries), cover_tree(points)
     waiting = [(-bound(*roots), 0, roots)]
     pushed = 0
@@ -138,7 +160,9 @@ def dual_tree_search(queries: np.ndarray, best: Best, points: np.ndarray, ids: n
         if -most + 0.5 < best.floor[q.rows].min():
             continue
         if not q.children and not d.children:
-            best.add(q.rows, ids[d.rows], np.rint(queries[q.rows] @ points[d.rows].T).astype(np.int64))
+            given = points[d.rows].T
+            for rows in np.split(q.rows, range(ROWS, len(q.rows), ROWS)):
+                best.add(rows, ids[d.rows], np.rint(queries[rows] @ given).astype(np.int64), repeats)
             continue
         split_data = d.children and (not q.children or d.radius >= q.radius)
         for pair in [(q, child) for child in d.children] if split_data else [(child, d) for child in q.children]:
@@ -217,7 +241,8 @@ def top_vectors(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     data, queries = data.filter(whole), queries.filter(whole)
     sample = data.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()
     points = as_matrix(pa.array([row[0] for row in sample], pa.list_(pa.int64())))
-    centres = points[spread_centres(points, CELLS)] if len(points) else np.zeros((1, 1))
+    cells = min(CELLS, 1 + data.count() // CELL_ROWS)
+    centres = points[spread_centres(points, cells)] if len(points) else np.zeros((1, 1))
     placed = lambda table: checkpointed(
         table.select("id", "vector", _cells(F.col("vector"), centres).alias("at")).select("id", "vector", "at.*"))
     data, queries = placed(data), placed(queries)

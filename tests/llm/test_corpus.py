@@ -140,6 +140,38 @@ def test_search_by_brute_force(spark):
         assert [found[i, n + 1] for n in range(9)] == [(k, -score) for score, k in best]
 
 
+@pytest.mark.parametrize("spread", [0.5, 8, 100])
+def test_cover_tree_levels(spread):
+    draw = np.random.default_rng(6)
+    points = np.floor(draw.normal(0, 60, (9, 5))[draw.integers(0, 9, 900)] + draw.normal(0, spread, (900, 5)))
+    waiting, divided = [vector_search.cover_tree(points)], 0
+    assert sorted(waiting[0].rows) == list(range(900))
+    while waiting:
+        node = waiting.pop()
+        assert (node.centre == points[node.rows[0]]).all()
+        assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius
+        if node.children:
+            half = 2.0 ** (np.ceil(np.log2(node.radius)) - 1)
+            centres = [child.centre for child in node.children]
+            assert all(np.linalg.norm(a - b) > half for a, b in itertools.combinations(centres, 2))
+            assert all(child.radius <= half for child in node.children)
+            assert sorted(np.concatenate([child.rows for child in node.children])) == sorted(node.rows)
+            waiting, divided = waiting + node.children, divided + 1
+    assert divided
+
+
+def test_dual_tree_search_by_brute_force():
+    draw = np.random.default_rng(7)
+    points = np.floor(draw.normal(0, 40, (12, 6))[draw.integers(0, 12, 1500)] + draw.normal(0, 4, (1500, 6)))
+    points[700:760] = points[700]
+    ids = np.arange(1500)
+    best = vector_search.Best(ids[::5], np.full(300, vector_search.NONE), 9)
+    vector_search.dual_tree_search(points[::5], best, np.concatenate([points, points[:40]]), np.concatenate([ids, ids[:40]]))
+    for own, found in zip(ids[::5], best.found):
+        scores = points @ points[own]
+        assert found.tolist() == [i for i in np.lexsort((ids, -scores)) if i != own][:9]
+
+
 def test_repeated_vectors_count_once():
     ids = np.array([1] * 12 + list(range(2, 10)))
     points = np.stack([10.0 - ids, np.ones(len(ids))], axis=1)
