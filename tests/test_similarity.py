@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from recordflow.operators.similarity import similar_pairs
+from recordflow.operators.similarity import similar_pairs, similar_set_pairs
+from tests.shuffles import shuffled_joins, shuffled_rows
 
 
 @pytest.mark.parametrize("seed,threshold", [(1, (4, 5)), (2, (4, 5)), (3, (1, 2)), (4, (9, 10)),
@@ -35,3 +36,15 @@ def test_similar_pairs_match_brute_force(spark, seed, threshold):
                 want[(a, b)] = inter / union
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_sets_that_only_share_a_word_are_not_moved_as_pairs(spark):
+    # Every set has the same rarest words as many others, and hardly any two are alike.
+    rnd = random.Random(8)
+    sets = [(f"id{i:04d}", sorted(rnd.sample([f"w{n}" for n in range(30)], 10))) for i in range(1000)]
+    distinct = list({tuple(tokens): (key, tokens) for key, tokens in sets}.values())
+    with shuffled_joins(spark):
+        pairs = similar_set_pairs(spark.createDataFrame(distinct, "rep string, tokens array<string>"))
+        moved = shuffled_rows(pairs)
+    words = sum(len(tokens) for _, tokens in distinct)
+    assert moved < 5 * words
