@@ -15,6 +15,7 @@ from recordflow.functions.items import text_of
 from recordflow.functions.text import normalized_words
 from recordflow.operators.components import connected_components
 from recordflow.operators.similarity import identical_groups, similar_set_pairs
+from recordflow.session import checkpointed
 from recordflow.sources.tables import read_table
 
 ITEMS_TABLE = "citation_items"
@@ -42,12 +43,14 @@ def near_duplicate_pairs(items: DataFrame, threshold: tuple[int, int] = THRESHOL
 def near_duplicate_clusters(items: DataFrame, threshold: tuple[int, int] = THRESHOLD) -> DataFrame:
     """(citation_code, cluster, size) for items in clusters of two or more
     near-duplicate titles; cluster is the smallest code in the cluster."""
-    groups = identical_groups(title_sets(items))
+    groups = checkpointed(identical_groups(title_sets(items)))
     reps = groups.filter(F.col("id") == F.col("rep")).select("rep", "tokens")
-    edges = similar_set_pairs(reps, *threshold).select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst"))
-    components = connected_components(reps.select(F.col("rep").alias("id")), edges)
+    edges = checkpointed(similar_set_pairs(reps, *threshold).select(F.col("rep_a").alias("src"), F.col("rep_b").alias("dst")))
+    # Most titles have no near-duplicate and form a component of their own.
+    components = connected_components(edges.select(F.col("src").alias("id")), edges)
     items_in = (groups.select("id", "rep")
-                .join(components.select(F.col("id").alias("rep"), "component"), "rep"))
+                .join(components.select(F.col("id").alias("rep"), "component"), "rep", "left")
+                .withColumn("component", F.coalesce("component", "rep")))
     sizes = items_in.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return (items_in.join(sizes.filter(F.col("size") >= 2), "component")
             .select(F.col("id").alias("citation_code"), F.col("component").alias("cluster"), "size"))
