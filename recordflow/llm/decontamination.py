@@ -33,6 +33,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 MAP_BITS = 23
 #: Cells of the alignment table that are held at once.
 CELLS = 1 << 21
+#: Bytes of text that are hashed at once; the hashes take forty times as much.
+HASHED_BYTES = 1 << 18
 
 PASSAGE = pa.struct([("start", pa.int64()), ("seeds", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))])
 PASSAGES_TYPE = "array<struct<start:bigint,seeds:array<bigint>,words:array<int>>>"
@@ -41,7 +43,7 @@ PASSAGES_TYPE = "array<struct<start:bigint,seeds:array<bigint>,words:array<int>>
 def _text_seeds(texts: pa.Array):
     """Per text, its word codes, and the hashes and places of its seeds in text
     order."""
-    for block in blocks(texts):
+    for block in blocks(texts, HASHED_BYTES):
         found, n = words(block), len(block.offsets) - 1
         codes = (found.hash >> np.uint64(32)).astype(np.uint32).view(np.int32)
         for own, hashes in zip(*(np.split(x, np.cumsum(np.bincount(found.text, minlength=n))[:-1]) for x in (codes, found.hash))):
@@ -69,7 +71,8 @@ def _passages(text: Column, bits: bytes | None = None, around: int = 0) -> Colum
             row = []
             for group in groups:
                 start = max(0, int(places[group[0]]) - around)
-                row.append({"start": start, "words": codes[start:int(places[group[-1]]) + SEED_WORDS + 1 + around],
+                # A copy, as a view would keep the words of all texts around it.
+                row.append({"start": start, "words": codes[start:int(places[group[-1]]) + SEED_WORDS + 1 + around].copy(),
                             "seeds": np.unique(seeds[group])})
             rows.append(row)
         return pa.array(rows, pa.list_(PASSAGE))
@@ -125,7 +128,8 @@ def _aligned(passage: Column, item: Column) -> Column:
             scores[chosen] = alignment_scores([passages[k] for k in chosen], [items[k] for k in chosen])
         return pa.array(scores, pa.float64())
 
-    return F.arrow_udf(align, "double")(passage, item)
+    # The planner repeats a deterministic function for a filter on its result.
+    return F.arrow_udf(align, "double").asNondeterministic()(passage, item)
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text",

@@ -39,13 +39,15 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 24, 4
 #: Documents of a group, on each side, that are searched in one task.
 BLOCK = 4096
+#: Bytes of text that are hashed at once; the hashes take forty times as much.
+HASHED_BYTES = 1 << 18
 SEEDS = mixed_bits(np.arange(1, SKETCHES + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 
 
 def numbered_shingles(texts: pa.Array):
     """Per text of the batch, the hashes of its shingles in text order; every
     copy of a shingle has a hash of its own."""
-    for block in blocks(texts):
+    for block in blocks(texts, HASHED_BYTES):
         found, n = words(block), len(block.offsets) - 1
         shingles, owner = window_hashes(found.hash, found.text, n, SHINGLE_WORDS)
         order = np.argsort(mixed_bits(shingles + owner.astype(np.uint64) * BASE), kind="stable")
@@ -119,7 +121,8 @@ def _similar(a: Column, b: Column, least: float) -> Column:
         return pa.array([aligned_similarity(a[at[k]:at[k + 1]], b[bt[k]:bt[k + 1]], least) for k in range(len(left))],
                         pa.float64())
 
-    return F.arrow_udf(compare, "double")(a, b)
+    # The planner repeats a deterministic function for a filter on its result.
+    return F.arrow_udf(compare, "double").asNondeterministic()(a, b)
 
 
 def block_links(some: pa.Table, others: pa.Table, least: float) -> list[tuple[int, int]]:

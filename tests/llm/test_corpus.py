@@ -289,6 +289,27 @@ def test_a_common_phrase_makes_no_alignments(spark, monkeypatch):
     assert decontamination.benchmark_leaks(table, items).collect() == [] and compared.value == 0
 
 
+def test_every_pair_is_aligned_once(spark, monkeypatch):
+    item, base = prose(73, 40), prose(74, 200)
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    table = docs(spark, {60: f"{prose(75, 90)} {item}", 61: base, 62: f"{base} changed"})
+    passages, copies = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def whole(texts, items):
+        passages.add(len(texts))
+        return np.ones(len(texts))
+
+    def alike(a, b, least):
+        copies.add(1)
+        return 1.0
+
+    monkeypatch.setattr(decontamination, "alignment_scores", whole)
+    monkeypatch.setattr(near_duplicates, "aligned_similarity", alike)
+    assert [r.id for r in decontamination.benchmark_leaks(table, items).collect()] == [60] and passages.value == 1
+    assert {r.id: r["class"] for r in near_duplicates.duplicate_classes(table).collect()} == {60: 60, 61: 61, 62: 61}
+    assert copies.value == 1
+
+
 def test_recall_of_near_copies_by_brute_force(spark):
     # Made-up texts with changed words, and lines that repeat; similarity counts every repetition.
     texts, line = {}, prose(9000, 12)
