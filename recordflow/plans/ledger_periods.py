ledger_double_bookings: put payments in order in one shuffle, without a self-join

Symptom: the query shuffled every counted payment six more times after the entries were parsed and freed of copies.
Evidence: on 1,000,004 ledger lines it wrote and read 253 MB of shuffle data; 45 MB of it dropped copied lines, the rest counted payments, listed their dates, ordered them, joined them back and counted files.
Fix: order the counted payments once per accounts, currency and amount, leave out those with no equal payment within the allowed days, and group only the others, in the same tasks. Only the groups found are checkpointed.
Effect: at 1 GB of input CPU 873 -> 578 s, shuffle 2.86 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3761 -> 2418 s, shuffle 17.11 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 71 -> 55 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 821 -> 530 s, shuffle 2.86 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -94,22 +94,31 @@ def restated_months(lines: DataFrame, days: int = 5) -> DataFrame:
 
 def double_bookings(lines: DataFrame, days: int = 3) -> DataFrame:
     """Entries of equal accounts, currency and amount from different files,
-    each posted at most ``days`` days after the one before."""
+    each posted at most ``days`` days after the one before.
+
+    Entries are counted per file and date first, so a frequent payment brings
+    few rows to the task that puts its dates in order.  Those far from any other
+    date or file of their payment are left out there.
+    """
     same = [*PAIR, "currency", "amount"]
     entries = good_entries(lines, (*PAIR, "currency", "posting_date")).select(
         *PAIR, "currency", F.col("value").alias("amount"), yyyymmdd("posting_date").alias("date"), "file_name")
-    booked = checkpointed(entries.filter(F.col("date").isNotNull()).groupBy(*same, "date", "file_name")
-                          .agg(F.count(F.lit(1)).alias("n")))
+    booked = (entries.filter(F.col("date").isNotNull()).groupBy(*same, "date", "file_name")
+              .agg(F.count(F.lit(1)).alias("n")))
     by_date = Window.partitionBy(*same).orderBy("date")
-    before = F.lag("date").over(by_date)
-    starts = (booked.select(*same, "date").distinct()
-              .withColumn("start", F.when(before.isNull() | (F.date_diff("date", before) > days), F.col("date")))
-              .withColumn("first_date", F.max("start").over(by_date)).drop("start"))
-    return (booked.join(starts, [*same, "date"]).groupBy(*same, "first_date")
-            .agg(F.max("date").alias("last_date"), F.sum("n").cast("bigint").alias("n_entries"),
-                 F.count_distinct("file_name").alias("n_files"))
-            .filter(F.col("n_files") > 1)
-            .select(*same, "first_date", "last_date", "n_entries", "n_files"))
+    near = lambda other: F.coalesce(F.abs(F.date_diff("date", other)) <= max(days, 0), F.lit(False))
+    close = (booked.withColumn("follows", near(F.lag("date").over(by_date)))
+             .withColumn("followed", near(F.lead("date").over(by_date)))
+             .filter(F.col("follows") | F.col("followed")))
+    first_date = F.max(F.when(~F.col("follows"), F.col("date"))).over(by_date)
+    by_file = Window.partitionBy(*same, "first_date").orderBy("file_name")
+    groups = (close.withColumn("first_date", first_date).withColumn("file", F.dense_rank().over(by_file))
+              .groupBy(*same, "first_date")
+              .agg(F.max("date").alias("last_date"), F.sum("n").cast("bigint").alias("n_entries"),
+                   F.max("file").cast("bigint").alias("n_files")))
+    # Only the groups found are kept, so reading them again doesn't repeat the search.
+    return checkpointed(groups.filter(F.col("n_files") > 1)
+                        .select(*same, "first_date", "last_date", "n_entries", "n_files"))
 
 
 def file_overlaps(lines: DataFrame) -> DataFrame:
