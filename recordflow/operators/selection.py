ledger_sample_audit: find each account's cut from a few counts, and join the entries with it once

Symptom: the query shuffled all entries twice to join them with the cut of their account, and nearly one row per entry to find that cut.
Evidence: on 1,000,004 ledger lines it wrote 142 MB and read 150 MB of shuffle data; 83 MB written were the two joins, 20 MB the counts per account and hash bucket, since most accounts have fewer entries than the 65,536 buckets.
Fix: count hashes in about 20 ranges that get narrower towards the sampled share, so an account brings few counts and few of its entries need a rank. One join serves the entries taken whole and those ranked, and the rows of a large account can be split in it.
Effect: at 1 GB of input CPU 578 -> 436 s, shuffle 1.69 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 237 -> 201 MB; at 6 GB of input CPU 2211 -> 1710 s, shuffle 10.19 -> 5.22 GB, spill 0.20 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 814 -> 503 MB; with hot keys, at 1 GB of input CPU 598 -> 491 s, shuffle 1.69 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 237 -> 201 MB.

@@ -1,9 +1,9 @@
 """Exact order-statistic selection per group.
 
 Both operators avoid sorting a whole group in one task: they first count
-rows per (group, value) or per (group, hash bucket), which map-side partial
-aggregation shrinks, and order only those counts; a group with too many
-distinct values is narrowed digit by digit instead.
+rows per (group, value) or per (group, range of hashes), which map-side
+partial aggregation shrinks, and order only those counts; a group with too
+many distinct values is narrowed digit by digit instead.
 """
 
 from __future__ import annotations
@@ -11,14 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.session import shared_dir
+from recordflow.session import checkpointed, shared_dir
 
-# Hash buckets per group for sampling: the rows of one boundary bucket are
-# about 1/65536 of their group.
-BUCKET_BITS = 16
 _POSITIVE_63 = 0x7FFFFFFFFFFFFFFF
 
-
 # Groups with at most this many distinct values are ordered in one window;
 # wider ones go through the radix selection.
 WINDOW_VALUES = 1 << 20
@@ -90,32 +86,41 @@ def _radix_medians(counts: DataFrame, group: str, value: str, count: str) -> Dat
     raise AssertionError("unreachable")
 
 
+def hash_bounds(rate: float) -> list[int]:
+    """Bounds between the ranges in which the hashes of a group are counted.
+
+    The hashes to take from a large group end close to the share ``rate`` of
+    all hashes, the closer the larger the group.  The ranges get narrower
+    towards that point, so the one where they end holds few rows of any group.
+    """
+    shares = [1.0, *[1 + side * 4.0 ** -k for k in range(1, 9) for side in (1, -1)], *[1 + 4.0 ** k for k in range(20)]]
+    return sorted({bound for share in shares if 0 < (bound := int(rate * share * 2 ** 63)) < 2 ** 63})
+
+
 def smallest_k_by_hash(df: DataFrame, group: str, key_cols: list[str], rate: float, seed: int) -> DataFrame:
     """Exactly ceil(rate * n) rows of each group of n rows: those with the
     smallest seeded hash of ``key_cols`` (ties by the key itself).
 
     The hash gives every row the same chance and the same seed gives the
-    same rows.  A histogram of hash buckets per group finds the bucket
-    holding the cut; rows below it are taken whole and only the boundary
-    bucket is ranked row by row.
+    same rows.  Counts per group and range of hashes (see ``hash_bounds``)
+    find the range holding the cut; rows below it are taken whole and only
+    that range is ranked row by row.
     """
-    hashed = (df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-                            .bitwiseAND(F.lit(_POSITIVE_63)))
-              .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 63 - BUCKET_BITS)))
-    hist = hashed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (hist.withColumn("_cum", F.sum("_c").over(running))
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-            .withColumn("_k", F.expr(f"CAST(ceil(CAST('{rate:.12f}' AS DECIMAL(20, 12)) * _n) AS BIGINT)")))
-    cut = (hist.filter(F.col("_cum") >= F.col("_k"))
-           .groupBy(group)
-           .agg(F.min(F.struct("_b", (F.col("_cum") - F.col("_c")).alias("_before"), "_k")).alias("_cut"))
-           .select(group, F.col("_cut._b").alias("_cut_b"), F.col("_cut._before").alias("_before"),
-                   F.col("_cut._k").alias("_k")))
-    placed = hashed.join(cut, group)
-    below = placed.filter(F.col("_b") < F.col("_cut_b"))
-    edge = placed.filter(F.col("_b") == F.col("_cut_b"))
-    order = Window.partitionBy(group).orderBy("_h", *key_cols)
-    edge = (edge.withColumn("_r", F.row_number().over(order))
-            .filter(F.col("_r") <= F.col("_k") - F.col("_before")).drop("_r"))
-    return below.unionByName(edge).drop("_h", "_b", "_cut_b", "_before", "_k")
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]).bitwiseAND(F.lit(_POSITIVE_63))
+    place = sum(((F.col("_h") >= F.lit(bound)).cast("int") for bound in hash_bounds(rate)), F.lit(0))
+    counts = (df.select(group, row_hash.alias("_h")).groupBy(group, place.alias("_range"))
+              .agg(F.count(F.lit(1)).alias("_c"), F.min("_h").alias("_low"), F.max("_h").alias("_high")))
+    running = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_rows = F.sum("_c").over(Window.partitionBy(group))
+    # One row per group.  Written first, it joins as a table of its own, where
+    # adaptive execution can split the rows of a large group.
+    cut = checkpointed(
+        counts.withColumn("_before", F.sum("_c").over(running) - F.col("_c")).withColumn("_n", all_rows)
+        .withColumn("_left", F.expr(f"CAST(ceil(CAST('{rate:.12f}' AS DECIMAL(20, 12)) * _n) AS BIGINT) - _before"))
+        .filter((F.col("_left") > 0) & (F.col("_left") <= F.col("_c"))).select(group, "_low", "_high", "_left"))
+    placed = df.join(cut, group).withColumn("_h", row_hash).filter(F.col("_h") <= F.col("_high"))
+    # Rows below the range need no rank, and each is dealt out by its own hash.
+    below = F.col("_h") < F.col("_low")
+    placed = placed.withColumn("_own", F.when(below, F.col("_h"))).repartition(group, "_own")
+    rank = F.row_number().over(Window.partitionBy(group, "_own").orderBy("_h", *key_cols))
+    return placed.withColumn("_r", rank).filter(below | (F.col("_r") <= F.col("_left"))).select(*df.columns)
